@@ -272,6 +272,28 @@ SELECT 'step_trainer',
 FROM step_trainer_landing s
 """
 
-READINGS_PER_CONSENTING_USER_SQL = CONSENT_CHAIN + """
+SQL_OVER_VIEWS_SQL = CONSENT_CHAIN + """
 SELECT "user", count(*) AS readings FROM accelerometer_trusted GROUP BY "user"
 """
+
+# Stored and published copies read back unchanged.
+PARQUET_ROUND_TRIP_SQL = "SELECT * FROM customer_landing"
+CSV_EXPORT_SQL = TRAINING_SQL
+CURATED_ZONE_BUILD_SQL = TRAINING_SQL
+CATALOG_SCAN_SQL = CUSTOMER_TRUSTED_SQL
+CATALOG_SINK_SQL = ACCELEROMETER_TRUSTED_SQL
+
+CATALOG_SINK_APPEND_SQL = CONSENT_CHAIN + """
+SELECT customerName, email, phone, birthDay, serialNumber, registrationDate, lastUpdateDate,
+       shareWithResearchAsOfDate, CAST(NULL AS BIGINT) AS shareWithPublicAsOfDate
+FROM customer_trusted
+UNION ALL
+SELECT * FROM customer_curated
+"""
+
+TRUSTED_ZONE_BUILD_SQL = CONSENT_CHAIN + """
+SELECT 'customer_trusted' AS table_name, count(*) AS row_count FROM customer_trusted
+UNION ALL SELECT 'accelerometer_trusted', count(*) FROM accelerometer_trusted
+UNION ALL SELECT 'customer_curated', count(*) FROM customer_curated
+UNION ALL SELECT 'step_trainer_trusted', count(*) FROM step_trainer_trusted
+"""
