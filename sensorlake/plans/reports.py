@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import analytics, audits, quality
+from sensorlake.operators import analytics, audits, quality, sketches, step_model
 from sensorlake.plans.pipeline import ConsentPipeline
 from sensorlake.session import tune
 from sensorlake.sources.tables import read_landing
@@ -241,3 +241,24 @@ def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose key matches no customer record, per sensor feed."""
     p = pipeline(spark, data_dir)
     return audits.orphan_readings(p.customer_landing, p.accelerometer_landing, p.step_trainer_landing)
+
+
+# Approximate counts and the step model ----------------------------------------
+
+
+def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of the distinct phone users in the landing feed."""
+    est = sketches.approx_distinct(pipeline(spark, data_dir).accelerometer_landing, "user")
+    return est.select(F.col("estimated_distinct").alias("estimated_users"))
+
+
+def approx_top_users(spark: SparkSession, data_dir: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Users holding at least ``support`` of the landing readings, with approximate counts."""
+    hitters = sketches.heavy_hitters(pipeline(spark, data_dir).accelerometer_landing, "user", support, error)
+    return hitters.select(F.col("key").alias("user"), F.col("estimated_count").alias("estimated_readings"))
+
+
+def step_detector_training(spark: SparkSession, data_dir: str, near_cm: int = 100) -> DataFrame:
+    """Train the step detector on the training table; train and held-out metrics."""
+    _, metrics = step_model.train_step_detector(pipeline(spark, data_dir).machine_learning_curated, near_cm)
+    return metrics
