@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import analytics, audits, quality, sketches, step_model
+from sensorlake.operators import analytics, audits, pair_summaries, quality, sketches, step_model
 from sensorlake.plans.pipeline import ConsentPipeline
 from sensorlake.session import tune
 from sensorlake.sources.tables import read_landing
@@ -81,21 +81,28 @@ def training_owner_matched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Summaries of the training table -------------------------------------------
+#
+# These are computed from per-instant counts of the two trusted feeds (see
+# ``pair_summaries``): the same numbers as aggregating the training rows,
+# without building the m x n pairs of each instant.
 
 
 def readings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per user."""
-    return analytics.readings_per_user(pipeline(spark, data_dir).machine_learning_curated)
+    p = pipeline(spark, data_dir)
+    return pair_summaries.readings_per_user(p.step_trainer_trusted, p.accelerometer_trusted)
 
 
 def sensor_means_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean acceleration axes and device distance per user over the training table."""
-    return analytics.sensor_means_per_user(pipeline(spark, data_dir).machine_learning_curated)
+    p = pipeline(spark, data_dir)
+    return pair_summaries.sensor_means_per_user(p.step_trainer_trusted, p.accelerometer_trusted)
 
 
 def axis_null_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training row count and nulls per acceleration axis."""
-    return analytics.axis_null_summary(pipeline(spark, data_dir).machine_learning_curated)
+    p = pipeline(spark, data_dir)
+    return pair_summaries.axis_null_summary(p.step_trainer_trusted, p.accelerometer_trusted)
 
 
 def top_users_by_readings(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -110,7 +117,8 @@ def table_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def training_rows_per_serial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows and distinct paired phone users per device serial."""
-    return analytics.training_rows_per_serial(pipeline(spark, data_dir).machine_learning_curated)
+    p = pipeline(spark, data_dir)
+    return pair_summaries.training_rows_per_serial(p.step_trainer_trusted, p.accelerometer_trusted)
 
 
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +224,7 @@ def consent_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows that pair a device with someone other than its curated owner."""
     p = pipeline(spark, data_dir)
-    return audits.cross_user_pairs(p.machine_learning_curated, p.customer_curated)
+    return pair_summaries.cross_user_pairs(p.step_trainer_trusted, p.accelerometer_trusted, p.customer_curated)
 
 
 def pre_consent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
