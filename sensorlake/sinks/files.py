@@ -5,9 +5,9 @@ Overwrites go through Spark's file commit protocol: task output stays in a
 half-written table visible to readers, and the next overwrite replaces the
 folder completely.
 
-CSV is written so that it reads back unchanged: nulls are written as ``\\N``
-(an empty string stays an empty string), surrounding spaces are kept, NaN is
-written as ``NaN`` and doubles in their shortest exact form.
+CSV is written so that it reads back unchanged: nulls are written as ``\\N``,
+an empty string as a quoted empty field (Spark's default), surrounding spaces
+are kept, NaN is written as ``NaN`` and doubles in their shortest exact form.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ CSV_NULL = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": CSV_NULL,
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nanValue": "NaN",
