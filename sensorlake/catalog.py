@@ -55,6 +55,7 @@ def register_external(
     fmt: str = "parquet",
     properties: dict[str, str] | None = None,
     replace: bool = False,
+    options: dict[str, str] | None = None,
 ) -> None:
     """Declare a typed table over files that already exist; keeps an existing entry unless ``replace``.
 
@@ -67,8 +68,11 @@ def register_external(
     props = ""
     if properties:
         props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
+    opts = ""
+    if options:
+        opts = " OPTIONS (" + ", ".join(f"'{k}' = '{v}'" for k, v in options.items()) + ")"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_q(full)} ({ddl(schema)}) USING {fmt} LOCATION '{location}'{props}"
+        f"CREATE TABLE IF NOT EXISTS {_q(full)} ({ddl(schema)}) USING {fmt}{opts} LOCATION '{location}'{props}"
     )
 
 

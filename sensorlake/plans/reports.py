@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import analytics, audits, pair_summaries, quality, sketches, step_model
 from sensorlake.plans.pipeline import ConsentPipeline
-from sensorlake.session import tune
+from sensorlake.session import tune, work_folder
 from sensorlake.sources.tables import read_landing
 
 
@@ -266,7 +266,10 @@ def approx_top_users(spark: SparkSession, data_dir: str, support: float = 0.01,
     return hitters.select(F.col("key").alias("user"), F.col("estimated_count").alias("estimated_readings"))
 
 
-def step_detector_training(spark: SparkSession, data_dir: str, near_cm: int = 100) -> DataFrame:
-    """Train the step detector on the training table; train and held-out metrics."""
-    _, metrics = step_model.train_step_detector(pipeline(spark, data_dir).machine_learning_curated, near_cm)
+def step_detector_training(
+    spark: SparkSession, data_dir: str, near_cm: int = 100, model_path: str | None = None
+) -> DataFrame:
+    """Train and store the step detector on the training table; train and held-out metrics."""
+    path = model_path or f"{work_folder(spark, 'step_detector')}/model"
+    _, metrics = step_model.train_step_detector(pipeline(spark, data_dir).machine_learning_curated, path, near_cm)
     return metrics

@@ -3,9 +3,11 @@
 One root locates every zone::
 
     <root>/landing/<feed>/ingest_date=<day>/[retry/]<file>.json   raw feeds (input)
+    <root>/landing_typed/<feed>                                    the feeds parsed once, Parquet
     <root>/trusted/{customer,accelerometer,step_trainer}           Parquet
     <root>/curated/{customer,machine_learning}                     Parquet
     <root>/curated/machine_learning_csv                            CSV copy with header
+    <root>/curated/summaries/<name>                                training summaries, Parquet
 
 Every write replaces its table completely, so running a job twice, or again
 after a run that stopped part-way, leaves exactly the tables of one clean run.
@@ -44,6 +46,10 @@ class ZoneLayout:
         """The raw feeds: ``landing_root`` when given, else ``<root>/landing``."""
         return self.landing_root or f"{self.root.rstrip('/')}/landing"
 
+    def typed(self, feed: str) -> str:
+        """The feed parsed against its declared schema, stored as Parquet."""
+        return f"{self.root.rstrip('/')}/landing_typed/{feed}"
+
     def trusted(self, entity: str) -> str:
         return f"{self.root.rstrip('/')}/trusted/{entity}"
 
@@ -58,6 +64,9 @@ class ZoneLayout:
     def training_csv(self) -> str:
         return self.curated("machine_learning_csv")
 
+    def summary(self, name: str) -> str:
+        return self.curated(f"summaries/{name}")
+
     def table_paths(self) -> dict[str, str]:
         """Location of each produced table by name."""
         return {
@@ -115,6 +124,47 @@ def landing_zone_load(spark: SparkSession, landing_root: str, preview: int = 5)
     return _counts_of(tables)
 
 
+def landing_to_parquet(spark: SparkSession, layout: ZoneLayout) -> DataFrame:
+    """Parse each raw feed once against its declared schema and store it as Parquet.
+
+    JSON parsing is the costliest step of a refresh; every later stage reads
+    these typed tables instead (vectorized, with column pruning and pushed
+    filters).  Returns (table_name, row_count), counted while writing.
+    """
+    sizes = []
+    for feed, (table, _) in schemas.FEEDS.items():
+        rows, obs = _counted(read_feed(spark, layout.landing, feed), table)
+        write_parquet(rows, layout.typed(feed))
+        sizes.append((table, _rows(obs)))
+        spark.read.parquet(layout.typed(feed)).createOrReplaceTempView(table)
+    return spark.createDataFrame(sizes, "table_name string, row_count bigint")
+
+
+def register_landing_tables(spark: SparkSession, layout: ZoneLayout, database: str = DATABASE) -> DataFrame:
+    """Declare the raw feeds as typed external JSON tables and count them by name.
+
+    Each table reads every file under its feed folder, nested folders
+    included, against the declared schema.  Returns (table_name, row_count).
+    """
+    ensure_db = f"{layout.root}/catalog/{database}.db"
+    catalog.ensure_database(spark, database, ensure_db)
+    tables = {}
+    for feed, (table, schema) in schemas.FEEDS.items():
+        catalog.register_external(
+            spark,
+            database,
+            table,
+            schema,
+            f"{layout.landing}/{feed}",
+            fmt="json",
+            replace=True,
+            options={"recursiveFileLookup": "true"},
+            properties={"classification": "json", "zone": "landing"},
+        )
+        tables[table] = catalog.read_table(spark, database, table)
+    return _counts_of(tables)
+
+
 # P2: trusted zone -------------------------------------------------------------
 
 
@@ -190,22 +240,25 @@ def stored_table_counts(spark: SparkSession, layout: ZoneLayout) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, layout: ZoneLayout, summaries_out: dict | None = None) -> DataFrame:
-    """Raw landing JSON to every zone table, the CSV copy and the three training summaries.
+    """Raw landing JSON to every zone table, the CSV copy and the three stored training summaries.
 
     Idempotent: every table is replaced completely, so a second run, or a run
     after one that stopped part-way, stores exactly the tables of one clean
     run.  Returns (table_name, row_count) of the stored tables.
     """
     tune(spark)
-    landing_zone_load(spark, layout.landing, preview=0)
-    customers = read_feed(spark, layout.landing, "customer")
-    phone = read_feed(spark, layout.landing, "accelerometer")
-    device = read_feed(spark, layout.landing, "step_trainer")
+    for row in landing_to_parquet(spark, layout).collect():
+        log.info("%s: %d rows", row["table_name"], row["row_count"])
+    customers = spark.read.parquet(layout.typed("customer"))
+    phone = spark.read.parquet(layout.typed("accelerometer"))
+    device = spark.read.parquet(layout.typed("step_trainer"))
     trusted_zone_build(spark, customers, phone, device, layout)
     curated_zone_build(spark, layout, preview=0)
-    summaries = training_summaries(spark, layout)
-    for name, df in summaries.items():
-        log.info("%s: %s", name, [r.asDict() for r in df.limit(5).collect()])
+    summaries = {}
+    for name, df in training_summaries(spark, layout).items():
+        write_parquet(df, layout.summary(name))
+        summaries[name] = spark.read.parquet(layout.summary(name))
+        _preview(summaries[name], name)
     if summaries_out is not None:
         summaries_out.update(summaries)
     return stored_table_counts(spark, layout)

@@ -45,7 +45,7 @@ def test_heavy_hitters_find_a_hot_key_holding_a_third_of_rows(spark):
     assert all(abs(v - exact[u]) <= 0.001 * total for u, v in got.items())
 
 
-def test_step_model_learns_a_planted_relation(spark):
+def test_step_model_learns_a_planted_relation(spark, scratch):
     # Made-up training rows: the device sees the foot (distance < 100) exactly when z < 0.
     rows = spark.range(0, 4000).select(
         F.concat(F.lit("u"), (F.col("id") % 7).cast("string")).alias("user"),
@@ -57,7 +57,7 @@ def test_step_model_learns_a_planted_relation(spark):
         (F.col("id") % 5 / 10.0).alias("y"),
         (F.sin(F.col("id")) * 2).alias("z"),
     )
-    _, metrics = step_model.train_step_detector(rows)
+    _, metrics = step_model.train_step_detector(rows, f"{scratch}/model")
     held = {r.split: r for r in metrics.collect()}["holdout"]
     assert held.rows > 500
     assert held.accuracy > 0.9
