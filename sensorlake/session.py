@@ -14,6 +14,8 @@ never under a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +52,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/sensorlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def case_sensitive(spark: SparkSession) -> Iterator[SparkSession]:
+    """Resolve column names case-sensitively while building a DataFrame, then restore the setting.
+
+    Raw JSON may hold keys that differ only in case (``user`` and ``User``);
+    inference keeps them as separate columns, which only case-sensitive
+    analysis accepts.  DataFrames are analysed when built, so they keep
+    working after the setting is restored.
+    """
+    key = "spark.sql.caseSensitive"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield spark
+    finally:
+        spark.conf.set(key, before)
