@@ -78,9 +78,16 @@ class ZoneLayout:
         }
 
 
+def report(message: str, *args) -> None:
+    """Print a job's progress line (row counts, previews) and log it."""
+    text = message % args if args else message
+    print(text, flush=True)
+    log.info(text)
+
+
 def _preview(df: DataFrame, name: str, n: int = 5) -> None:
     for row in df.take(n):
-        log.info("%s preview: %s", name, row.asDict())
+        report("%s preview: %s", name, row.asDict())
 
 
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -196,7 +203,7 @@ def trusted_zone_build(
     write_parquet(device_trusted, layout.trusted("step_trainer"))
     sizes["step_trainer_trusted"] = _rows(obs)
     for name, n in sizes.items():
-        log.info("%s: %d rows", name, n)
+        report("%s: %d rows", name, n)
     return spark.createDataFrame(list(sizes.items()), "table_name string, row_count bigint")
 
 
@@ -213,7 +220,7 @@ def curated_zone_build(spark: SparkSession, layout: ZoneLayout, preview: int = 5
     phone = spark.read.parquet(layout.trusted("accelerometer"))
     training, obs = _counted(align.training_pairs(device, phone), "machine_learning_curated")
     write_parquet(training, layout.training)
-    log.info("machine_learning_curated: %d rows", _rows(obs))
+    report("machine_learning_curated: %d rows", _rows(obs))
     stored = spark.read.parquet(layout.training)
     write_csv(stored, layout.training_csv)
     if preview:
@@ -248,7 +255,7 @@ def full_refresh(spark: SparkSession, layout: ZoneLayout, summaries_out: dict |
     """
     tune(spark)
     for row in landing_to_parquet(spark, layout).collect():
-        log.info("%s: %d rows", row["table_name"], row["row_count"])
+        report("%s: %d rows", row["table_name"], row["row_count"])
     customers = spark.read.parquet(layout.typed("customer"))
     phone = spark.read.parquet(layout.typed("accelerometer"))
     device = spark.read.parquet(layout.typed("step_trainer"))
@@ -275,7 +282,7 @@ def _promote(
     source = scanned.observe(rows_in, count_rows().alias("rows"))
     result = gated_from(source).observe(rows_out, count_rows().alias("rows"))
     catalog.save_table(result, database, name, location)
-    log.info("%s: %d rows in, %d rows out", name, _rows(rows_in), _rows(rows_out))
+    report("%s: %d rows in, %d rows out", name, _rows(rows_in), _rows(rows_out))
     return catalog.read_table(spark, database, name)
 
 
