@@ -7,7 +7,12 @@ loses nor repeats rows.
 
 * The consent gates are stateless: each arriving batch is joined with the
   customer tables read in full as batch DataFrames (a stream-static join), so
-  rows count however late they arrive.
+  rows count however late they arrive.  The static side of such a join is
+  evaluated again for every micro-batch: the customer table is a cheap
+  filtered scan and stays live (a consent recorded after the stream started
+  applies to later batches), while the curated serials, which are derived
+  from the whole phone feed, are computed once when the stream starts and
+  checkpointed to the shared checkpoint folder.
 * The training stream joins the two gated streams on the instant.  Each side
   keeps the rows it has seen in the join state so that a reading pairs with a
   partner that arrives later, whichever side is first.  The state lives in the
@@ -56,6 +61,11 @@ def _append(df: DataFrame, sink_dir: str, checkpoint_dir: str, name: str) -> Str
     )
 
 
+def curated_serials(curated: DataFrame) -> DataFrame:
+    """The curated records' serials (repeats kept, for multiplicity), computed once and checkpointed."""
+    return consent.join_keys(curated, "serialNumber", "serialNumber").checkpoint(eager=True)
+
+
 def customer_trusted_stream(
     spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
 ) -> StreamingQuery:
@@ -88,7 +98,7 @@ def step_trainer_trusted_stream(
 ) -> StreamingQuery:
     """Gate arriving device readings against the serials of curated records (a batch table)."""
     arrivals = read_arrivals(spark, source_dir, schemas.STEP_TRAINER, files_per_batch)
-    gated = consent.step_trainer_trusted(arrivals, curated)
+    gated = consent.step_trainer_trusted(arrivals, curated_serials(curated))
     return _append(gated, sink_dir, checkpoint_dir, "step_trainer_trusted_stream")
 
 
@@ -120,7 +130,7 @@ def training_stream(
         phone = phone.withWatermark("__event", lateness)
         device = device.withWatermark("__event", lateness)
     phone = consent.accelerometer_trusted(phone, consent.customer_trusted(customers))
-    device = consent.step_trainer_trusted(device, curated)
+    device = consent.step_trainer_trusted(device, curated_serials(curated))
     p = phone.alias("p")
     d = device.alias("d")
     pairs = d.join(p, F.col("d.__event") == F.col("p.__event"), "inner").select(
