@@ -7,6 +7,17 @@ not an accident, so it cannot be avoided; what the plan avoids is running it in
 one task.  The join shuffles both sides on the instant, and adaptive execution
 splits a partition that holds a hot instant into several tasks.
 
+``balanced_training_pairs`` produces the same rows but splits every hot
+instant by its pair count rather than its input size: adaptive execution
+only splits partitions whose input is large, while an instant with 10,000
+device and 10,000 phone readings has a small input and a 100-million-row
+output.  Instants whose m x n exceeds ``max_pairs_per_task`` get k salt
+buckets; rows of the smaller side are copied into every bucket, rows of the
+larger side go to one bucket chosen by a hash of their content, and the join
+runs on (instant, bucket).  Each pair is formed exactly once, each bucket
+holds about ``max_pairs_per_task`` pairs, and the bucket of a row does not
+depend on partitioning or retries.
+
 ``owner_matched_pairs`` puts the owner into the join key: phone readings are
 first tagged with the serials their user owns, then joined to device readings
 on (serial, instant), so cross-person pairs are never formed at all.
@@ -37,6 +48,72 @@ def training_pairs(device: DataFrame, phone: DataFrame) -> DataFrame:
     )
 
 
+DEFAULT_MAX_PAIRS_PER_TASK = 5_000_000
+
+
+def hot_instants(device: DataFrame, phone: DataFrame, max_pairs_per_task: int) -> DataFrame:
+    """(instant, buckets, copy_device) for instants with more than ``max_pairs_per_task`` pairs.
+
+    There are fewer such instants than total pairs / ``max_pairs_per_task``,
+    and each is one small row.
+    """
+    dev = (
+        device.where(F.col("sensorReadingTime").isNotNull())
+        .groupBy(F.col("sensorReadingTime").alias("__t"))
+        .agg(F.count(F.lit(1)).alias("__m"))
+    )
+    ph = phone.where(F.col("timeStamp").isNotNull()).groupBy(F.col("timeStamp").alias("__t")).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    pairs = F.col("__m") * F.col("__n")
+    return (
+        dev.join(ph, on="__t", how="inner")
+        .where(pairs > F.lit(max_pairs_per_task))
+        .select(
+            "__t",
+            F.least(F.ceil(pairs / F.lit(max_pairs_per_task)), F.greatest("__m", "__n")).cast("int").alias("__buckets"),
+            (F.col("__m") <= F.col("__n")).alias("__copy_device"),
+        )
+    )
+
+
+def _bucketed(rows: DataFrame, time_col: str, hot: DataFrame, copied_when: bool) -> DataFrame:
+    """Attach a salt bucket: copies into every bucket when this side is copied, else one hashed bucket."""
+    tagged = rows.join(hot, rows[time_col] == hot["__t"], "left")
+    copied = F.col("__copy_device") == F.lit(copied_when)
+    hashed = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("__buckets"))
+    bucket = (
+        F.when(F.col("__buckets").isNull(), F.array(F.lit(0)))
+        .when(copied, F.sequence(F.lit(0), F.col("__buckets") - 1))
+        .otherwise(F.array(hashed.cast("int")))
+    )
+    return tagged.select(*[rows[c] for c in rows.columns], F.explode(bucket).alias("__bucket"))
+
+
+def balanced_training_pairs(
+    device: DataFrame, phone: DataFrame, max_pairs_per_task: int = DEFAULT_MAX_PAIRS_PER_TASK
+) -> DataFrame:
+    """The rows of ``training_pairs``, with hot instants split into buckets of bounded pair counts."""
+    hot = hot_instants(device, phone, max_pairs_per_task)
+    d = _bucketed(device, "sensorReadingTime", hot, True).alias("d")
+    p = _bucketed(phone, "timeStamp", hot, False).alias("p")
+    joined = d.join(
+        p,
+        (F.col("d.sensorReadingTime") == F.col("p.timeStamp")) & (F.col("d.__bucket") == F.col("p.__bucket")),
+        "inner",
+    )
+    return joined.select(
+        F.col("p.user").alias("user"),
+        F.col("p.timeStamp").alias("timeStamp"),
+        F.col("d.sensorReadingTime").alias("sensorReadingTime"),
+        F.col("d.serialNumber").alias("serialNumber"),
+        F.col("d.distanceFromObject").alias("distanceFromObject"),
+        F.col("p.x").alias("x"),
+        F.col("p.y").alias("y"),
+        F.col("p.z").alias("z"),
+    )
+
+
 def owner_matched_pairs(device: DataFrame, phone: DataFrame, owners: DataFrame) -> DataFrame:
     """Pairs at equal instants whose (phone user, device serial) is an owner pair.
 

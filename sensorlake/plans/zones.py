@@ -210,15 +210,27 @@ def trusted_zone_build(
 # P3: curated zone -------------------------------------------------------------
 
 
-def curated_zone_build(spark: SparkSession, layout: ZoneLayout, preview: int = 5) -> DataFrame:
+def curated_zone_build(
+    spark: SparkSession,
+    layout: ZoneLayout,
+    preview: int = 5,
+    max_pairs_per_task: int | None = align.DEFAULT_MAX_PAIRS_PER_TASK,
+) -> DataFrame:
     """Pair the stored trusted feeds by instant; publish the training table as Parquet and CSV.
 
+    The pairs are built with hot instants split by pair count (see
+    ``align.balanced_training_pairs``), since this is where the full m x n
+    table is materialized; ``max_pairs_per_task=None`` uses the plain join.
     Returns the stored training table.
     """
     tune(spark)
     device = spark.read.parquet(layout.trusted("step_trainer"))
     phone = spark.read.parquet(layout.trusted("accelerometer"))
-    training, obs = _counted(align.training_pairs(device, phone), "machine_learning_curated")
+    if max_pairs_per_task:
+        pairs = align.balanced_training_pairs(device, phone, max_pairs_per_task)
+    else:
+        pairs = align.training_pairs(device, phone)
+    training, obs = _counted(pairs, "machine_learning_curated")
     write_parquet(training, layout.training)
     report("machine_learning_curated: %d rows", _rows(obs))
     stored = spark.read.parquet(layout.training)
