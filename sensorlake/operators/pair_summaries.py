@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators.consent import owner_pairs
+from sensorlake.operators.quality import stack_null_counts
+from sensorlake.schemas import TRAINING_COLUMNS
 
 AXES = ("x", "y", "z")
 
@@ -140,3 +142,36 @@ def cross_user_pairs(device: DataFrame, phone: DataFrame, curated: DataFrame) ->
     return stacked.agg(F.max("training_rows").alias("training_rows"), F.max("owner_rows").alias("owner_rows")).withColumn(
         "cross_user_rows", F.col("training_rows") - F.col("owner_rows")
     )
+
+
+def training_null_counts(device: DataFrame, phone: DataFrame, name: str = "machine_learning_curated") -> DataFrame:
+    """(table_name, total_rows, column_name, null_count) of the training table over these feeds.
+
+    A phone column's nulls count once per device reading at the instant, a
+    device column's once per phone reading there; the instants themselves
+    are never null in a pair.
+    """
+    phone_nulls = {"user": "user", "timeStamp": None, "x": "x", "y": "y", "z": "z"}
+    device_nulls = {"sensorReadingTime": None, "serialNumber": "serialNumber", "distanceFromObject": "distanceFromObject"}
+    ph = (
+        phone.where(F.col("timeStamp").isNotNull())
+        .groupBy("timeStamp")
+        .agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"pn_{c}") for c in ("user", "x", "y", "z")])
+    )
+    dev = (
+        device.where(F.col("sensorReadingTime").isNotNull())
+        .groupBy(F.col("sensorReadingTime").alias("timeStamp"))
+        .agg(
+            F.count(F.lit(1)).alias("m"),
+            *[F.count_if(F.col(c).isNull()).alias(f"dn_{c}") for c in ("serialNumber", "distanceFromObject")],
+        )
+    )
+    j = ph.join(dev, on="timeStamp", how="inner")
+    aggs = [F.coalesce(_sum(F.col("n") * F.col("m")), F.lit(0)).alias("__total")]
+    for i, c in enumerate(TRAINING_COLUMNS):
+        if c in phone_nulls:
+            expr = F.col(f"pn_{c}") * F.col("m") if phone_nulls[c] else F.lit(0)
+        else:
+            expr = F.col(f"dn_{c}") * F.col("n") if device_nulls[c] else F.lit(0)
+        aggs.append(F.coalesce(_sum(expr), F.lit(0)).cast("bigint").alias(f"__n{i}"))
+    return stack_null_counts(j.agg(*aggs), name, TRAINING_COLUMNS)

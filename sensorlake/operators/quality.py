@@ -65,14 +65,19 @@ def non_empty_check(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _null_counts_long(table: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+def stack_null_counts(wide: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """Turn one wide row (``__total`` and ``__n0``, ``__n1``, ...) into (table_name, total_rows, column_name, null_count)."""
+    stack = "stack({}, {}) as (column_name, null_count)".format(
+        len(columns), ", ".join(f"'{c}', __n{i}" for i, c in enumerate(columns))
+    )
+    return wide.selectExpr(f"'{name}' as table_name", "CAST(__total AS BIGINT) as total_rows", stack)
+
+
+def null_counts(table: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """(table_name, total_rows, column_name, null_count) in one pass over the table."""
     cols = list(columns) if columns is not None else table.columns
     wide = table.agg(count_rows().alias("__total"), *[is_null_count(c).alias(f"__n{i}") for i, c in enumerate(cols)])
-    stack = "stack({}, {}) as (column_name, null_count)".format(
-        len(cols), ", ".join(f"'{c}', __n{i}" for i, c in enumerate(cols))
-    )
-    return wide.selectExpr(f"'{name}' as table_name", "__total as total_rows", stack)
+    return stack_null_counts(wide, name, cols)
 
 
 def null_profile(tables: Mapping[str, DataFrame], threshold_pct: float = WARN_ABOVE_PCT) -> DataFrame:
@@ -83,7 +88,7 @@ def null_profile(tables: Mapping[str, DataFrame], threshold_pct: float = WARN_AB
     """
     frames = []
     for name, df in tables.items():
-        long = _null_counts_long(df, name).where(F.col("total_rows") > 0)
+        long = null_counts(df, name).where(F.col("total_rows") > 0)
         frames.append(
             long.select(
                 "table_name",
@@ -103,9 +108,15 @@ def data_quality_report(tables: Mapping[str, DataFrame], threshold_pct: float =
     one row per column of a non-empty table; an empty table gives one row whose
     column fields are null.
     """
+    return data_quality_report_from_counts({name: null_counts(df, name) for name, df in tables.items()}, threshold_pct)
+
+
+def data_quality_report_from_counts(
+    counts: Mapping[str, DataFrame], threshold_pct: float = WARN_ABOVE_PCT
+) -> DataFrame:
+    """``data_quality_report`` from per-column null counts as ``null_counts`` returns them."""
     frames = []
-    for name, df in tables.items():
-        long = _null_counts_long(df, name)
+    for long in counts.values():
         nonempty = long.where(F.col("total_rows") > 0).select(
             "table_name",
             "total_rows",
@@ -114,8 +125,8 @@ def data_quality_report(tables: Mapping[str, DataFrame], threshold_pct: float =
             "null_count",
             percent(F.col("null_count"), F.col("total_rows")).alias("null_pct"),
         ).withColumn("warning", F.col("null_pct") > F.lit(threshold_pct))
-        empty = df.agg(count_rows().alias("total_rows")).where(F.col("total_rows") == 0).select(
-            F.lit(name).alias("table_name"),
+        empty = long.where(F.col("total_rows") == 0).select("table_name", "total_rows").distinct().select(
+            "table_name",
             "total_rows",
             F.lit(False).alias("passed"),
             F.lit(None).cast("string").alias("column_name"),
@@ -197,8 +208,12 @@ CRITICAL_FIELDS = ("user", "timeStamp", "sensorReadingTime", "serialNumber")
 
 def critical_field_check(table: DataFrame, columns: Sequence[str] = CRITICAL_FIELDS) -> DataFrame:
     """(column_name, null_count, status): PASS for no nulls, else WARNING."""
-    long = _null_counts_long(table, "t", columns)
-    return long.select(
+    return critical_field_check_from_counts(null_counts(table, "t", columns), columns)
+
+
+def critical_field_check_from_counts(counts: DataFrame, columns: Sequence[str] = CRITICAL_FIELDS) -> DataFrame:
+    """``critical_field_check`` from per-column null counts as ``null_counts`` returns them."""
+    return counts.where(F.col("column_name").isin(*columns)).select(
         "column_name",
         "null_count",
         F.when(F.col("null_count") == 0, F.lit("PASS")).otherwise(F.lit("WARNING")).alias("status"),

@@ -164,8 +164,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emptiness and null profile of the trusted customer table and the training table."""
     p = pipeline(spark, data_dir)
-    return quality.data_quality_report(
-        {"customer_trusted": p.customer_trusted, "machine_learning_curated": p.machine_learning_curated}
+    return quality.data_quality_report_from_counts(
+        {
+            "customer_trusted": quality.null_counts(p.customer_trusted, "customer_trusted"),
+            "machine_learning_curated": pair_summaries.training_null_counts(p.step_trainer_trusted, p.accelerometer_trusted),
+        }
     )
 
 
@@ -183,7 +186,10 @@ def lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def critical_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the training table's identity and time fields."""
-    return quality.critical_field_check(pipeline(spark, data_dir).machine_learning_curated)
+    p = pipeline(spark, data_dir)
+    return quality.critical_field_check_from_counts(
+        pair_summaries.training_null_counts(p.step_trainer_trusted, p.accelerometer_trusted)
+    )
 
 
 def promotion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.operators import analytics, pair_summaries, sketches, step_model
+from sensorlake.operators import analytics, pair_summaries, quality, sketches, step_model
 from sensorlake.plans.pipeline import ConsentPipeline
 
 from conftest import assert_same_bag
@@ -78,6 +78,10 @@ def test_pair_summaries_equal_aggregates_over_the_pairs(spark, request, folder):
     assert_same_bag(
         pair_summaries.training_rows_per_serial(dev, ph).collect(), analytics.training_rows_per_serial(training).collect()
     )
+    assert_same_bag(
+        pair_summaries.training_null_counts(dev, ph).collect(),
+        quality.null_counts(training, "machine_learning_curated").collect(),
+    )
 
 
 def test_pair_summaries_on_no_pairs(spark):
