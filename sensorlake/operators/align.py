@@ -49,13 +49,19 @@ def training_pairs(device: DataFrame, phone: DataFrame) -> DataFrame:
 
 
 DEFAULT_MAX_PAIRS_PER_TASK = 5_000_000
+# At most this many hot instants are split; each is one small row, so the
+# broadcast table stays under a few megabytes whatever the data size.
+DEFAULT_MAX_HOT_INSTANTS = 100_000
 
 
-def hot_instants(device: DataFrame, phone: DataFrame, max_pairs_per_task: int) -> DataFrame:
-    """(instant, buckets, copy_device) for instants with more than ``max_pairs_per_task`` pairs.
+def hot_instants(
+    device: DataFrame, phone: DataFrame, max_pairs_per_task: int, max_hot: int = DEFAULT_MAX_HOT_INSTANTS
+) -> DataFrame:
+    """(instant, buckets, copy_device) for the hottest instants with more than ``max_pairs_per_task`` pairs.
 
-    There are fewer such instants than total pairs / ``max_pairs_per_task``,
-    and each is one small row.
+    At most ``max_hot`` instants, the ones with most pairs, are returned; any
+    further instant over the budget is joined exactly like a cold one, only
+    without being split.
     """
     dev = (
         device.where(F.col("sensorReadingTime").isNotNull())
@@ -69,6 +75,8 @@ def hot_instants(device: DataFrame, phone: DataFrame, max_pairs_per_task: int) -
     return (
         dev.join(ph, on="__t", how="inner")
         .where(pairs > F.lit(max_pairs_per_task))
+        .orderBy(pairs.desc(), F.col("__t"))
+        .limit(max_hot)
         .select(
             "__t",
             F.least(F.ceil(pairs / F.lit(max_pairs_per_task)), F.greatest("__m", "__n")).cast("int").alias("__buckets"),
@@ -78,8 +86,12 @@ def hot_instants(device: DataFrame, phone: DataFrame, max_pairs_per_task: int) -
 
 
 def _bucketed(rows: DataFrame, time_col: str, hot: DataFrame, copied_when: bool) -> DataFrame:
-    """Attach a salt bucket: copies into every bucket when this side is copied, else one hashed bucket."""
-    tagged = rows.join(hot, rows[time_col] == hot["__t"], "left")
+    """Attach a salt bucket: copies into every bucket when this side is copied, else one hashed bucket.
+
+    ``hot`` holds at most ``max_hot`` rows (a few megabytes), so it is
+    broadcast and the feed is not shuffled for this lookup.
+    """
+    tagged = rows.join(F.broadcast(hot), rows[time_col] == hot["__t"], "left")
     copied = F.col("__copy_device") == F.lit(copied_when)
     hashed = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("__buckets"))
     bucket = (
@@ -91,10 +103,18 @@ def _bucketed(rows: DataFrame, time_col: str, hot: DataFrame, copied_when: bool)
 
 
 def balanced_training_pairs(
-    device: DataFrame, phone: DataFrame, max_pairs_per_task: int = DEFAULT_MAX_PAIRS_PER_TASK
+    device: DataFrame,
+    phone: DataFrame,
+    max_pairs_per_task: int = DEFAULT_MAX_PAIRS_PER_TASK,
+    max_hot: int = DEFAULT_MAX_HOT_INSTANTS,
 ) -> DataFrame:
-    """The rows of ``training_pairs``, with hot instants split into buckets of bounded pair counts."""
-    hot = hot_instants(device, phone, max_pairs_per_task)
+    """The rows of ``training_pairs``, with hot instants split into buckets of bounded pair counts.
+
+    The hot instants are found first (one small job: counts per instant of
+    each feed) and checkpointed to the session's checkpoint folder, so both
+    sides broadcast the same stored table instead of recomputing it.
+    """
+    hot = hot_instants(device, phone, max_pairs_per_task, max_hot).checkpoint(eager=True)
     d = _bucketed(device, "sensorReadingTime", hot, True).alias("d")
     p = _bucketed(phone, "timeStamp", hot, False).alias("p")
     joined = d.join(
