@@ -1,8 +1,9 @@
 """Audits of the consent pipeline: where rows multiply, leak across people or lack an owner.
 
-Each audit aggregates before it joins, so the large reading feeds are reduced
-to one row per key (per partition, then per key) before anything is shuffled
-against the customer side.
+Each audit aggregates before it joins: a reading feed is first counted per
+key (a partial count on every partition, so a key holding a third of all
+readings sends one row per partition), and only those per-key counts meet the
+customer side.
 """
 
 from __future__ import annotations
@@ -82,12 +83,7 @@ def customer_email_duplicates(trusted: DataFrame, readings: DataFrame) -> DataFr
         .agg(count_rows().alias("records"), F.countDistinct("serialNumber").alias("distinct_serials"))
         .where(F.col("records") >= 2)
     )
-    per_user = (
-        readings.select(F.col("user").alias("email"))
-        .join(dups.select("email"), on="email", how="left_semi")
-        .groupBy("email")
-        .agg(count_rows().alias("landing_readings"))
-    )
+    per_user = readings.groupBy(F.col("user").alias("email")).agg(count_rows().alias("landing_readings"))
     return dups.join(per_user, on="email", how="left").select(
         "email", "records", "distinct_serials", F.coalesce("landing_readings", F.lit(0)).alias("landing_readings")
     )
@@ -110,12 +106,7 @@ def shared_serial_audit(landing: DataFrame, curated: DataFrame, device_trusted:
         .agg(F.countDistinct("email").alias("unconsented_emails"))
     )
     shared = cur.join(unc, on="serialNumber", how="inner")
-    readings = (
-        device_trusted.select("serialNumber")
-        .join(shared.select("serialNumber"), on="serialNumber", how="left_semi")
-        .groupBy("serialNumber")
-        .agg(count_rows().alias("trusted_readings"))
-    )
+    readings = device_trusted.groupBy("serialNumber").agg(count_rows().alias("trusted_readings"))
     return shared.join(readings, on="serialNumber", how="left").select(
         "serialNumber",
         "curated_emails",
@@ -125,13 +116,14 @@ def shared_serial_audit(landing: DataFrame, curated: DataFrame, device_trusted:
 
 
 def _orphans(feed: str, rows: DataFrame, row_key: str, customers: DataFrame, key: str) -> DataFrame:
+    per_key = rows.groupBy(row_key).agg(count_rows().alias("__rows"))
     known = distinct_keys(customers, key, row_key).withColumn("__known", F.lit(True))
-    flagged = rows.select(row_key).join(known, on=row_key, how="left")
+    flagged = per_key.join(known, on=row_key, how="left")
     orphan = F.col(row_key).isNotNull() & F.col("__known").isNull()
     return flagged.agg(
-        F.count_if(orphan).alias("orphan_rows"),
-        F.countDistinct(F.when(orphan, F.col(row_key))).alias("orphan_keys"),
-        F.count_if(F.col(row_key).isNull()).alias("null_key_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("__rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"),
+        F.coalesce(F.sum(F.when(F.col(row_key).isNull(), F.col("__rows"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
     ).select(F.lit(feed).alias("feed"), "orphan_rows", "orphan_keys", "null_key_rows")
 
 
