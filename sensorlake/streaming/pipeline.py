@@ -67,7 +67,7 @@ def curated_serials(curated: DataFrame) -> DataFrame:
 
 
 def customer_trusted_stream(
-    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append arriving customer records that carry research consent to the trusted sink."""
     arrivals = read_arrivals(spark, source_dir, schemas.CUSTOMER, files_per_batch)
@@ -80,7 +80,7 @@ def accelerometer_trusted_stream(
     customers: DataFrame,
     sink_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Gate arriving phone readings against the consenting records of ``customers`` (a batch table)."""
     arrivals = read_arrivals(spark, source_dir, schemas.ACCELEROMETER, files_per_batch)
@@ -94,7 +94,7 @@ def step_trainer_trusted_stream(
     curated: DataFrame,
     sink_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Gate arriving device readings against the serials of curated records (a batch table)."""
     arrivals = read_arrivals(spark, source_dir, schemas.STEP_TRAINER, files_per_batch)
@@ -111,7 +111,7 @@ def training_stream(
     sink_dir: str,
     checkpoint_dir: str,
     lateness: str | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Pair gated phone and device readings with equal instants as both feeds arrive.
 
