@@ -175,3 +175,24 @@ def training_null_counts(device: DataFrame, phone: DataFrame, name: str = "machi
             expr = F.col(f"dn_{c}") * F.col("n") if device_nulls[c] else F.lit(0)
         aggs.append(F.coalesce(_sum(expr), F.lit(0)).cast("bigint").alias(f"__n{i}"))
     return stack_null_counts(j.agg(*aggs), name, TRAINING_COLUMNS)
+
+
+def pair_count(device: DataFrame, phone: DataFrame) -> DataFrame:
+    """One row, row_count: the number of training pairs over these feeds (sum over instants of m x n)."""
+    ph = phone.where(F.col("timeStamp").isNotNull()).groupBy("timeStamp").agg(F.count(F.lit(1)).alias("n"))
+    return ph.join(device_by_instant(device).select("timeStamp", "m"), on="timeStamp", how="inner").agg(
+        F.coalesce(_sum(F.col("n") * F.col("m")), F.lit(0)).cast("bigint").alias("row_count")
+    )
+
+
+def owner_matched_count(device: DataFrame, phone: DataFrame, owners: DataFrame) -> DataFrame:
+    """One row, row_count: owner-matched pairs over these feeds, counted per (instant, owner, serial)."""
+    ph = phone_by_instant_user(phone).select("timeStamp", "user", "n")
+    dev = (
+        device.where(F.col("sensorReadingTime").isNotNull())
+        .groupBy(F.col("sensorReadingTime").alias("timeStamp"), "serialNumber")
+        .agg(F.count(F.lit(1)).alias("m"))
+    )
+    pairs = owners.select(F.col("email").alias("user"), "serialNumber")
+    owned = ph.join(pairs, on="user", how="inner").join(dev, on=["timeStamp", "serialNumber"], how="inner")
+    return owned.agg(F.coalesce(_sum(F.col("n") * F.col("m")), F.lit(0)).cast("bigint").alias("row_count"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import analytics, audits, pair_summaries, quality, sketches, step_model
+from sensorlake.operators import analytics, audits, consent, pair_summaries, quality, sketches, step_model
 from sensorlake.plans.pipeline import ConsentPipeline
 from sensorlake.session import tune, work_folder
 from sensorlake.sources.tables import read_landing
@@ -129,14 +129,26 @@ def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 # Quality reports -------------------------------------------------------------
 
 
+def _zone_counts(p: ConsentPipeline) -> DataFrame:
+    """(table_name, row_count) of the eight tables; the training table counted from per-instant counts."""
+    tables = {k: v for k, v in p.tables().items() if k != "machine_learning_curated"}
+    training = pair_summaries.pair_count(p.step_trainer_trusted, p.accelerometer_trusted)
+    return quality.table_row_counts(tables).unionByName(
+        training.select(F.lit("machine_learning_curated").alias("table_name"), "row_count")
+    )
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the eight landing, trusted and curated tables."""
-    return quality.table_row_counts(pipeline(spark, data_dir).tables())
+    return _zone_counts(pipeline(spark, data_dir))
 
 
 def non_empty_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fail every zone table that holds no rows."""
-    return quality.non_empty_check(pipeline(spark, data_dir).tables())
+    counts = _zone_counts(pipeline(spark, data_dir))
+    return counts.select(
+        "table_name", F.col("row_count").alias("total_rows"), (F.col("row_count") > 0).alias("passed")
+    )
 
 
 def column_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,8 +234,27 @@ def hot_timestamp_report(spark: SparkSession, data_dir: str, k: int = 100) -> Da
 
 
 def consent_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the default consent joins and their stricter variants."""
-    counts = quality.table_row_counts(pipeline(spark, data_dir).variants())
+    """Row counts of the default consent joins and their stricter variants.
+
+    The three pairings are counted from per-instant counts of their feeds, so
+    no pair is built.
+    """
+    p = pipeline(spark, data_dir)
+    feeds = {
+        name: df
+        for name, df in p.variants().items()
+        if name not in ("curated_zone_build", "training_semi", "training_owner_matched")
+    }
+    pairings = {
+        "curated_zone_build": pair_summaries.pair_count(p.step_trainer_trusted, p.accelerometer_trusted),
+        "training_semi": pair_summaries.pair_count(p.step_trainer_trusted_semi, p.accelerometer_trusted_semi),
+        "training_owner_matched": pair_summaries.owner_matched_count(
+            p.step_trainer_trusted_semi, p.accelerometer_trusted_semi, consent.owner_pairs(p.customer_curated)
+        ),
+    }
+    counts = quality.table_row_counts(feeds)
+    for name, df in pairings.items():
+        counts = counts.unionByName(df.select(F.lit(name).alias("table_name"), "row_count"))
     return counts.select(F.col("table_name").alias("variant"), "row_count")
 
 
