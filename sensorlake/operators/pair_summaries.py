@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators.consent import owner_pairs
-from sensorlake.operators.quality import stack_null_counts
+from sensorlake.operators.quality import side_by_side, stack_null_counts
 from sensorlake.schemas import TRAINING_COLUMNS
 
 AXES = ("x", "y", "z")
@@ -135,13 +135,7 @@ def cross_user_pairs(device: DataFrame, phone: DataFrame, curated: DataFrame) ->
     owners = owner_pairs(curated).select(F.col("email").alias("user"), "serialNumber")
     owned = ph.join(owners, on="user", how="inner").join(dev, on=["timeStamp", "serialNumber"], how="inner")
     owner_rows = owned.agg(F.coalesce(_sum(F.col("n") * F.col("m")), F.lit(0)).cast("bigint").alias("owner_rows"))
-    # Two one-row results side by side: stack them and pick each value in one aggregate.
-    stacked = total.select(F.col("training_rows"), F.lit(None).cast("bigint").alias("owner_rows")).unionByName(
-        owner_rows.select(F.lit(None).cast("bigint").alias("training_rows"), "owner_rows")
-    )
-    return stacked.agg(F.max("training_rows").alias("training_rows"), F.max("owner_rows").alias("owner_rows")).withColumn(
-        "cross_user_rows", F.col("training_rows") - F.col("owner_rows")
-    )
+    return side_by_side(total, owner_rows).withColumn("cross_user_rows", F.col("training_rows") - F.col("owner_rows"))
 
 
 def training_null_counts(device: DataFrame, phone: DataFrame, name: str = "machine_learning_curated") -> DataFrame:

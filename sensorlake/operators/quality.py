@@ -164,6 +164,79 @@ def _count_of(tag: str, flag: str | None = None):
     return F.count_if(cond)
 
 
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Place one-row results with distinct columns next to each other, without joining them.
+
+    Each frame is widened with nulls to all columns and stacked; one
+    aggregate then takes every column's only non-null value.
+    """
+    fields = [f for frame in frames for f in frame.schema.fields]
+    stacked = []
+    for frame in frames:
+        own = set(frame.columns)
+        stacked.append(
+            frame.select(*[(F.col(f.name) if f.name in own else F.lit(None).cast(f.dataType)).alias(f.name) for f in fields])
+        )
+    return _union(stacked).agg(*[F.max(f.name).alias(f.name) for f in fields])
+
+
+def customer_lineage_counts(landing: DataFrame, trusted: DataFrame, curated: DataFrame) -> DataFrame:
+    """One row: landing_total, landing_without_consent, trusted_total, trusted_unconsented, curated_rows."""
+    no_consent = F.col(CONSENT).isNull()
+    stacked = tagged_union(
+        {"landing": landing, "trusted": trusted, "curated": curated},
+        {"landing": {"unconsented": no_consent}, "trusted": {"unconsented": no_consent}},
+    )
+    return stacked.agg(
+        _count_of("landing").alias("landing_total"),
+        _count_of("landing", "unconsented").alias("landing_without_consent"),
+        _count_of("trusted").alias("trusted_total"),
+        _count_of("trusted", "unconsented").alias("trusted_unconsented"),
+        _count_of("curated").alias("curated_rows"),
+    )
+
+
+def lineage_report_from_counts(customers: DataFrame, training_rows: DataFrame) -> DataFrame:
+    """``lineage_report`` from ``customer_lineage_counts`` and a one-row ``training_rows`` frame."""
+    return side_by_side(customers, training_rows).select(
+        F.col("landing_total").alias("landing_rows"),
+        F.col("landing_without_consent").alias("unconsented_rows"),
+        F.col("trusted_total").alias("trusted_rows"),
+        "curated_rows",
+        "training_rows",
+    )
+
+
+def data_quality_validation_from_counts(customers: DataFrame, training_nulls: DataFrame) -> DataFrame:
+    """``data_quality_validation`` from ``customer_lineage_counts`` and training null counts.
+
+    ``training_nulls`` is (table_name, total_rows, column_name, null_count) as
+    ``null_counts`` returns it for the training table.
+    """
+    training = training_nulls.agg(
+        F.coalesce(F.max("total_rows"), F.lit(0)).cast("bigint").alias("training_rows"),
+        *[
+            F.coalesce(F.max(F.when(F.col("column_name") == c, F.col("null_count"))), F.lit(0)).cast("bigint").alias(f"null_{c}")
+            for c in CRITICAL_FIELDS
+        ],
+    )
+    both = side_by_side(customers, training)
+    return both.select(
+        "landing_total",
+        (F.col("landing_total") - F.col("landing_without_consent")).alias("landing_with_consent"),
+        "landing_without_consent",
+        "trusted_total",
+        "trusted_unconsented",
+        (
+            (F.col("trusted_unconsented") == 0)
+            & (F.col("trusted_total") == F.col("landing_total") - F.col("landing_without_consent"))
+        ).alias("privacy_passed"),
+        "curated_rows",
+        "training_rows",
+        *[f"null_{c}" for c in CRITICAL_FIELDS],
+    )
+
+
 def privacy_audit(landing: DataFrame, trusted: DataFrame) -> DataFrame:
     """Does the trusted table hold exactly the consenting landing records (by count)?
 

@@ -193,7 +193,11 @@ def privacy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer counts from landing to curated, records removed, and training rows."""
     p = pipeline(spark, data_dir)
-    return quality.lineage_report(p.customer_landing, p.customer_trusted, p.customer_curated, p.machine_learning_curated)
+    training = pair_summaries.pair_count(p.step_trainer_trusted, p.accelerometer_trusted)
+    return quality.lineage_report_from_counts(
+        quality.customer_lineage_counts(p.customer_landing, p.customer_trusted, p.customer_curated),
+        training.select(F.col("row_count").alias("training_rows")),
+    )
 
 
 def critical_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,8 +223,9 @@ def promotion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consent-filter verdict, lineage counts and critical-field nulls in one row."""
     p = pipeline(spark, data_dir)
-    return quality.data_quality_validation(
-        p.customer_landing, p.customer_trusted, p.customer_curated, p.machine_learning_curated
+    return quality.data_quality_validation_from_counts(
+        quality.customer_lineage_counts(p.customer_landing, p.customer_trusted, p.customer_curated),
+        pair_summaries.training_null_counts(p.step_trainer_trusted, p.accelerometer_trusted),
     )
 
 
