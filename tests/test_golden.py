@@ -132,3 +132,27 @@ def test_stricter_variants(golden):
     assert golden.training_semi.count() == 4
     assert golden.training_owner_matched.count() == 3
     assert golden.accelerometer_trusted_since_consent.count() == 3
+
+
+def test_lineage_and_validation_from_rows_and_from_counts_agree(golden):
+    from sensorlake.operators import pair_summaries
+
+    rows = tuple(
+        quality.lineage_report(
+            golden.customer_landing, golden.customer_trusted, golden.customer_curated, golden.machine_learning_curated
+        ).first()
+    )
+    assert rows == (8, 2, 6, 4, 7)
+    customers = quality.customer_lineage_counts(golden.customer_landing, golden.customer_trusted, golden.customer_curated)
+    training = pair_summaries.pair_count(golden.step_trainer_trusted, golden.accelerometer_trusted)
+    counted = quality.lineage_report_from_counts(customers, training.select(F.col("row_count").alias("training_rows")))
+    assert tuple(counted.first()) == rows
+
+    validation = quality.data_quality_validation(
+        golden.customer_landing, golden.customer_trusted, golden.customer_curated, golden.machine_learning_curated
+    ).first()
+    assert tuple(validation) == (8, 6, 2, 6, 0, True, 4, 7, 0, 0, 0, 0)
+    from_counts = quality.data_quality_validation_from_counts(
+        customers, pair_summaries.training_null_counts(golden.step_trainer_trusted, golden.accelerometer_trusted)
+    ).first()
+    assert tuple(from_counts) == tuple(validation)
