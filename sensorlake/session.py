@@ -13,6 +13,7 @@ never under a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -38,9 +39,18 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, or an error if none is set."""
+    """The shared checkpoint folder named by the session.
+
+    When none is set and Spark runs in local mode (one machine, so a local
+    folder is shared by every task), a fresh temporary folder is set as the
+    checkpoint folder.  On a cluster a missing setting is an error: a
+    machine-local folder would not be visible to other executors.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir or call "
