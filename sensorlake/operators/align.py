@@ -16,7 +16,10 @@ buckets; rows of the smaller side are copied into every bucket, rows of the
 larger side go to one bucket chosen by a hash of their content, and the join
 runs on (instant, bucket).  Each pair is formed exactly once, each bucket
 holds about ``max_pairs_per_task`` pairs, and the bucket of a row does not
-depend on partitioning or retries.
+depend on partitioning or retries.  Identical copies of a row share a bucket;
+when copies are numerous enough to matter, that bucket is large in input,
+which is the case adaptive skew handling splits, so the two mechanisms cover
+large outputs from small inputs and large inputs alike.
 
 ``owner_matched_pairs`` puts the owner into the join key: phone readings are
 first tagged with the serials their user owns, then joined to device readings
