@@ -26,8 +26,10 @@ loses nor repeats rows.
   ignores rows arriving later than that; use it when the feeds' lateness is
   known to be bounded.
 * The per-user counts read the training sink as a stream and keep running
-  counts in the aggregation state; every batch rewrites the result table with
-  the complete, current counts.
+  counts in the aggregation state.  Each micro-batch appends only the users
+  whose counts changed to a change log (one folder per batch, replaced if the
+  batch is retried), so a batch costs what it changed, not the number of
+  users; ``current_counts`` reads the latest count of every user.
 """
 
 from __future__ import annotations
@@ -142,22 +144,32 @@ def training_stream(
 def readings_per_user_stream(
     spark: SparkSession, training_dir: str, result_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Keep (user, total_readings) over a growing training table up to date in ``result_dir``."""
+    """Keep (user, total_readings) over a growing training table up to date in ``result_dir``.
+
+    ``result_dir`` holds a change log of (user, total_readings) per batch; read
+    the current table with ``current_counts``.
+    """
     rows = read_arrivals(spark, training_dir, schemas.TRAINING, files_per_batch)
     counts = analytics.readings_per_user(rows)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{result_dir}/batch_id={batch_id}")
 
     return (
         counts.writeStream.queryName("readings_per_user_stream")
-        .outputMode("complete")
+        .outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
         .start()
     )
 
 
+def current_counts(spark: SparkSession, result_dir: str) -> DataFrame:
+    """(user, total_readings): the latest count of every user in a change log written by ``readings_per_user_stream``."""
+    log = spark.read.parquet(result_dir)
+    return log.groupBy("user").agg(F.max_by("total_readings", "batch_id").alias("total_readings"))
+
+
 def drain(query: StreamingQuery) -> None:
     """Process everything available now, then stop the query."""
     try:

@@ -80,7 +80,7 @@ def test_training_stream_pairs_whichever_side_arrives_first(spark, scratch):
     from sensorlake.operators import analytics
 
     assert_same_bag(
-        spark.read.parquet(counts_dir).collect(), analytics.readings_per_user(p.machine_learning_curated).collect()
+        S.current_counts(spark, counts_dir).collect(), analytics.readings_per_user(p.machine_learning_curated).collect()
     )
 
 
