@@ -102,3 +102,25 @@ def test_customer_and_device_gate_streams(spark, scratch):
         _land(spark, b, schemas.STEP_TRAINER, src)
     S.drain(q)
     assert_same_bag(spark.read.parquet(sink).collect(), p.step_trainer_trusted.collect())
+
+
+def test_per_user_counts_follow_updates_across_batches(spark, scratch):
+    from sensorlake.operators import analytics
+
+    # Made-up training rows arriving in three batches; users a and b are updated more than once.
+    batches = [
+        [("a", 1, 1, "S1", 10, 0.0, 0.0, 0.0), ("b", 1, 1, "S2", 10, 0.0, 0.0, 0.0)],
+        [("a", 2, 2, "S1", 10, 0.0, 0.0, 0.0), ("a", 2, 2, "S1", 10, 0.0, 0.0, 0.0)],
+        [("b", 3, 3, "S2", 10, 0.0, 0.0, 0.0), ("c", 3, 3, "S3", 10, None, 0.0, 0.0)],
+    ]
+    source, result, ckpt = (os.path.join(scratch, d) for d in ("training", "per_user", "ckpt"))
+    _land(spark, batches[0], schemas.TRAINING, source)
+    q = S.readings_per_user_stream(spark, source, result, ckpt)
+    q.processAllAvailable()
+    for b in batches[1:]:
+        _land(spark, b, schemas.TRAINING, source)
+        q.processAllAvailable()
+    q.stop()
+    everything = spark.createDataFrame([r for b in batches for r in b], schemas.TRAINING)
+    assert_same_bag(S.current_counts(spark, result).collect(), analytics.readings_per_user(everything).collect())
+    assert spark.read.parquet(result).select("batch_id").distinct().count() == 3
