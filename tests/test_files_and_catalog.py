@@ -193,3 +193,11 @@ def test_full_refresh_and_rerun_after_a_partial_run(spark, scratch):
     csv = read_csv(spark, layout.training_csv, schemas.TRAINING)
     assert_same_bag(csv.collect(), spark.read.parquet(layout.training).collect())
     assert spark.read.parquet(layout.training).where(F.col("user") == "junk").count() == 0
+
+
+def test_declared_scan_of_an_empty_feed_folder_has_no_rows(spark, scratch):
+    folder = os.path.join(scratch, "landing", "customer", "ingest_date=2025-01-01")
+    os.makedirs(folder)
+    got = read_feed(spark, os.path.join(scratch, "landing"), "customer")
+    assert got.columns == schemas.CUSTOMER_COLUMNS
+    assert got.count() == 0
