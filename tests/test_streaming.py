@@ -124,3 +124,25 @@ def test_per_user_counts_follow_updates_across_batches(spark, scratch):
     everything = spark.createDataFrame([r for b in batches for r in b], schemas.TRAINING)
     assert_same_bag(S.current_counts(spark, result).collect(), analytics.readings_per_user(everything).collect())
     assert spark.read.parquet(result).select("batch_id").distinct().count() == 3
+
+
+def test_training_stream_restarted_from_its_checkpoint(spark, scratch):
+    p = _batch_pipeline(spark)
+    phone_src, device_src = os.path.join(scratch, "phone"), os.path.join(scratch, "device")
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+
+    def start():
+        return S.training_stream(spark, phone_src, device_src, p.customer_landing, p.customer_curated, sink, ckpt)
+
+    _land(spark, PHONE_BATCHES[0], schemas.ACCELEROMETER, phone_src)
+    _land(spark, DEVICE_BATCHES[0], schemas.STEP_TRAINER, device_src)
+    q = start()
+    q.processAllAvailable()
+    for phone, device in zip(PHONE_BATCHES[1:], DEVICE_BATCHES[1:]):
+        q.stop()
+        _land(spark, phone, schemas.ACCELEROMETER, phone_src)
+        _land(spark, device, schemas.STEP_TRAINER, device_src)
+        q = start()
+        q.processAllAvailable()
+    q.stop()
+    assert_same_bag(spark.read.parquet(sink).collect(), p.machine_learning_curated.collect())
