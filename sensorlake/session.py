@@ -20,19 +20,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Runtime settings for adaptive execution; each is a documented Spark SQL option.
+# Adaptive-execution features the plans rely on; each is a documented Spark SQL
+# option.  Size thresholds (advisory partition size, skew factor and threshold)
+# are left to the deployment.
 ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
 }
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the adaptive-execution settings the jobs rely on."""
+    """Switch on the adaptive-execution features the jobs rely on."""
     for key, value in ADAPTIVE_SETTINGS.items():
         spark.conf.set(key, value)
     return spark
