@@ -181,30 +181,30 @@ def trusted_zone_build(
     """Build and store customer_trusted, accelerometer_trusted, customer_curated and step_trainer_trusted.
 
     Each table is written once and the next gate reads the stored copy.
-    Returns (table_name, row_count) measured while writing.
+    Progress lines print row counts observed while writing; the returned
+    (table_name, row_count) counts the stored tables, which stays exact even
+    when lost executors make Spark rerun part of a write.
     """
     tune(spark)
-    sizes = {}
     trusted, obs = _counted(consent.customer_trusted(customers), "customer_trusted")
     write_parquet(trusted, layout.trusted("customer"))
-    sizes["customer_trusted"] = _rows(obs)
+    report("customer_trusted: %d rows", _rows(obs))
     stored_trusted = spark.read.parquet(layout.trusted("customer"))
 
     phone_trusted, obs = _counted(consent.accelerometer_trusted(phone, stored_trusted), "accelerometer_trusted")
     write_parquet(phone_trusted, layout.trusted("accelerometer"))
-    sizes["accelerometer_trusted"] = _rows(obs)
+    report("accelerometer_trusted: %d rows", _rows(obs))
 
     curated, obs = _counted(consent.customer_curated(stored_trusted, phone), "customer_curated")
     write_parquet(curated, layout.curated("customer"))
-    sizes["customer_curated"] = _rows(obs)
+    report("customer_curated: %d rows", _rows(obs))
     stored_curated = spark.read.parquet(layout.curated("customer"))
 
     device_trusted, obs = _counted(consent.step_trainer_trusted(device, stored_curated), "step_trainer_trusted")
     write_parquet(device_trusted, layout.trusted("step_trainer"))
-    sizes["step_trainer_trusted"] = _rows(obs)
-    for name, n in sizes.items():
-        report("%s: %d rows", name, n)
-    return spark.createDataFrame(list(sizes.items()), "table_name string, row_count bigint")
+    report("step_trainer_trusted: %d rows", _rows(obs))
+    paths = {k: v for k, v in layout.table_paths().items() if k != "machine_learning_curated"}
+    return _counts_of({name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 # P3: curated zone -------------------------------------------------------------
