@@ -73,3 +73,17 @@ def test_repartitioning_changes_nothing(spark, c, p, d):
     )
     assert _bag(base.machine_learning_curated) == _bag(shuffled.machine_learning_curated)
     assert _bag(base.training_owner_matched) == _bag(shuffled.training_owner_matched)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.sampled_from([1, 2, 3, None]), SERIALS, st.sampled_from([1, 2])), max_size=25),
+    st.lists(st.tuples(KEYS, st.sampled_from([1, 2, 3, None]), st.sampled_from([0.5, None]), st.just(1.0), st.just(0.0)), max_size=25),
+    st.sampled_from([1, 2, 3, 7]),
+)
+def test_balanced_join_equals_plain_join(spark, d, p, budget):
+    from sensorlake.operators import align
+
+    device = spark.createDataFrame(d, schemas.STEP_TRAINER)
+    phone = spark.createDataFrame(p, schemas.ACCELEROMETER)
+    assert _bag(align.balanced_training_pairs(device, phone, budget)) == _bag(align.training_pairs(device, phone))
