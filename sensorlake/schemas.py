@@ -71,6 +71,11 @@ FEEDS = {
 }
 
 
+# JSON parser options for every landing read: standard JSON objects only (no
+# single-quoted strings), while NaN still counts as a number.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+
+
 def ddl(schema: T.StructType) -> str:
     """Column list for CREATE TABLE, generated from the schema so types never drift."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.schemas import FEEDS
+from sensorlake.schemas import FEEDS, JSON_OPTIONS
 
 
 def feed_folder(landing_root: str, feed: str) -> str:
@@ -35,7 +35,7 @@ def read_json_declared(
     spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, recursive: bool = True
 ) -> DataFrame:
     """JSON lines read against a declared schema; nested folders included when ``recursive``."""
-    reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
+    reader = spark.read.schema(schema).options(**JSON_OPTIONS).option("mode", "PERMISSIVE")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.json(list(paths) if not isinstance(paths, str) else paths)
@@ -43,7 +43,7 @@ def read_json_declared(
 
 def read_json_inferred(spark: SparkSession, paths: str | Sequence[str], recursive: bool = True) -> DataFrame:
     """JSON lines with columns and types discovered from the data (columns sorted by name)."""
-    reader = spark.read.option("mode", "PERMISSIVE")
+    reader = spark.read.options(**JSON_OPTIONS).option("mode", "PERMISSIVE")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.json(list(paths) if not isinstance(paths, str) else paths)

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.schemas import FEEDS
+from sensorlake.schemas import FEEDS, JSON_OPTIONS
 
 BLANK, ACCEPTED, MALFORMED, EXTRA = "blank", "accepted", "malformed", "extra_content"
 
@@ -33,7 +33,7 @@ def feed_of(path: Column) -> Column:
 
 def first_object(line: Column) -> Column:
     """The line's first JSON object as map<string, variant>; null unless the line starts with one."""
-    return F.from_json(line, "map<string,variant>")
+    return F.from_json(line, "map<string,variant>", JSON_OPTIONS)
 
 
 def line_status(line: Column) -> Column:
@@ -43,8 +43,8 @@ def line_status(line: Column) -> Column:
     line wrapped in brackets as an array: exactly one element, and nothing
     after the object's closing brace, means the line held one object only.
     """
-    as_map = F.from_json(line, "map<string,string>")
-    as_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>")
+    as_map = F.from_json(line, "map<string,string>", JSON_OPTIONS)
+    as_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
     single = as_array.isNotNull() & (F.size(as_array) == 1) & line.rlike(r"\}\s*$")
     return (
         F.when(~line.rlike(r"\S"), F.lit(BLANK))
@@ -72,7 +72,7 @@ def typed_rows(classified: DataFrame, feed: str, statuses: tuple[str, ...] = (AC
     """Lines of one feed with the given statuses, parsed against the feed's declared schema."""
     _, schema = FEEDS[feed]
     parsed = classified.where((F.col("feed") == feed) & F.col("status").isin(*statuses)).select(
-        F.from_json("line", schema).alias("r")
+        F.from_json("line", schema, JSON_OPTIONS).alias("r")
     )
     return parsed.select(*[F.col(f"r.{c}").alias(c) for c in schema.fieldNames()])
 

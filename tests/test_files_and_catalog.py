@@ -201,3 +201,17 @@ def test_declared_scan_of_an_empty_feed_folder_has_no_rows(spark, scratch):
     got = read_feed(spark, os.path.join(scratch, "landing"), "customer")
     assert got.columns == schemas.CUSTOMER_COLUMNS
     assert got.count() == 0
+
+
+def test_single_quoted_lines_are_not_json(spark, scratch):
+    # Made-up pseudo-JSON with single quotes, next to a proper object.
+    lines = ["{'email': 'q@x.org', 'shareWithResearchAsOfDate': 1}", '{"email": "r@x.org", "shareWithResearchAsOfDate": 2}']
+    path = os.path.join(scratch, "landing", "customer", "ingest_date=2025-01-01", "part-0.json")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines))
+    rows = read_feed(spark, os.path.join(scratch, "landing"), "customer").collect()
+    assert sorted((r.email, r.shareWithResearchAsOfDate) for r in rows if r.email) == [("r@x.org", 2)]
+    assert sum(1 for r in rows if all(v is None for v in r)) == 1
+    df = spark.createDataFrame([(f"landing/customer/d/{i}.json", i, line) for i, line in enumerate(lines)], "path string, line_no int, line string")
+    assert [r.status for r in json_lines.classify_lines(df).orderBy("line_no").collect()] == ["malformed", "accepted"]
