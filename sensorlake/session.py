@@ -45,9 +45,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint folder.  On a cluster a missing setting is an error: a
     machine-local folder would not be visible to other executors.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # sessions without a local SparkContext (Spark Connect) only have the setting
+    root = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc is not None and sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-checkpoints-"))
         root = sc.getCheckpointDir()
     if not root:
