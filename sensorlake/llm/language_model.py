@@ -36,14 +36,15 @@ from sensorlake.session import work_folder
 from sensorlake.sources.tables import read_named
 
 ORDERS = (1, 2, 3, 4, 6)
-TABLE_BITS = 22
+TABLE_BITS = 23
 #: Stands before and after a text; it never occurs in UTF-8.
 EDGE = 0xFF
 PRIOR = 0.3
 ROUNDS, RATE = 3, 0.3
 GATES, BINS = 20, 33
 FREQUENT_WORDS = 1 << 17
-BLOCK = 1 << 22
+#: Distinct keys that a task holds before it merges them, and passes them on if most are new.
+HELD_KEYS = 1_500_000
 
 
 def byte_runs(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -73,15 +74,15 @@ def counted(docs: DataFrame, what) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n, held = [], [], 0
         for batch in batches:
-            for block in blocks(batch.column(1), BLOCK):
+            for block in blocks(batch.column(1)):
                 k, c = np.unique(what(block), return_counts=True)
                 keys.append(k)
                 n.append(c)
                 held += len(k)
-                if held > 6_000_000:
+                if held > HELD_KEYS:
                     k, c = summed(np.concatenate(keys), np.concatenate(n))
                     keys, n, held = [k], [c], len(k)
-                    if held > 3_000_000:
+                    if held > HELD_KEYS // 2:
                         yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(c)], names=["key", "n"])
                         keys, n, held = [], [], 0
         if keys:
@@ -121,8 +122,8 @@ class BitModel:
         odds, seen = np.empty((len(ORDERS), len(node)), dtype=np.float32), []
         for i, c in enumerate(context):
             pair = self.counts[slots(c, node)].astype(np.float32)
-            zero, one = pair[:, 0], pair[:, 1]
-            if without is not None:
+            zero, one = pair[:, 0], pair[:, 1]  # the longest context hasn't counted runs that occur once
+            if without is not None and i < len(context) - 1:
                 zero, one = np.maximum(zero - (1 - without), 0), np.maximum(one - without, 0)
             odds[i] = np.log((one + PRIOR) / (zero + PRIOR))
             seen.append(zero + one)
@@ -151,17 +152,19 @@ def fit_bit_model(runs: DataFrame) -> BitModel:
     spark = runs.sparkSession
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 1 << TABLE_BITS), dtype=np.float32)
+        total = np.zeros(2 << TABLE_BITS, dtype=np.float32)  # zeros and ones of each slot side by side
         for batch in batches:
             keys, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy().astype(np.float32)
-            for context in contexts(keys):
-                for node, bit in bits_of(keys):
-                    at = slots(context, node)
-                    for value in (0, 1):
-                        of = bit == value
-                        np.add.at(total[value], at[of], n[of])
-        used = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(t[used].astype(np.float64)) for t in total)], names=["slot", "zeros", "ones"])
+            context, often = contexts(keys), n > 1  # the longest context learns from what it has seen more than once
+            for node, bit in bits_of(keys):
+                side = bit.astype(np.int64)
+                for c in context[:-1]:
+                    np.add.at(total, slots(c, node) * 2 + side, n)
+                np.add.at(total, slots(context[-1][often], node[often]) * 2 + side[often], n[often])
+        total = total.reshape(-1, 2)
+        for first in range(0, len(total), 1 << 18):
+            used = first + np.flatnonzero(total[first : first + (1 << 18)].any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(t.astype(np.float64)) for t in total[used].T)], names=["slot", "zeros", "ones"])
 
     # the same slots come from every part, so parts are few and large
     table = runs.mapInArrow(tally, "slot int, zeros double, ones double").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
@@ -244,7 +247,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         model, keys, counts = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for block in blocks(batch.column(1), BLOCK):
+            for block in blocks(batch.column(1)):
                 runs, doc = byte_runs(block)
                 distinct, which = np.unique(runs, return_inverse=True)
                 each = np.concatenate([model.log_probability(distinct[at : at + 65536]) for at in range(0, len(distinct), 65536)])
