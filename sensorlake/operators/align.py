@@ -11,15 +11,13 @@ splits a partition that holds a hot instant into several tasks.
 instant by its pair count rather than its input size: adaptive execution
 only splits partitions whose input is large, while an instant with 10,000
 device and 10,000 phone readings has a small input and a 100-million-row
-output.  Instants whose m x n exceeds ``max_pairs_per_task`` get k salt
+output.  Every instant whose m x n exceeds ``max_pairs_per_task`` gets k salt
 buckets; rows of the smaller side are copied into every bucket, rows of the
-larger side go to one bucket chosen by a hash of their content, and the join
-runs on (instant, bucket).  Each pair is formed exactly once, each bucket
-holds about ``max_pairs_per_task`` pairs, and the bucket of a row does not
-depend on partitioning or retries.  Identical copies of a row share a bucket;
-when copies are numerous enough to matter, that bucket is large in input,
-which is the case adaptive skew handling splits, so the two mechanisms cover
-large outputs from small inputs and large inputs alike.
+larger side are dealt out by a hash of their content, and the join runs on
+(instant, bucket).  Identical rows are counted first and dealt to successive
+buckets, so they spread as evenly as different ones.  Each pair is formed
+exactly once, each bucket holds about ``max_pairs_per_task`` pairs, and how rows
+are dealt does not depend on partitioning or retries.
 
 ``owner_matched_pairs`` puts the owner into the join key: phone readings are
 first tagged with the serials their user owns, then joined to device readings
@@ -32,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.schemas import TRAINING_COLUMNS
+from sensorlake.session import work_folder
 
 
 def training_pairs(device: DataFrame, phone: DataFrame) -> DataFrame:
@@ -52,20 +51,10 @@ def training_pairs(device: DataFrame, phone: DataFrame) -> DataFrame:
 
 
 DEFAULT_MAX_PAIRS_PER_TASK = 5_000_000
-# At most this many hot instants are split; each is one small row, so the
-# broadcast table stays under a few megabytes whatever the data size.
-DEFAULT_MAX_HOT_INSTANTS = 100_000
 
 
-def hot_instants(
-    device: DataFrame, phone: DataFrame, max_pairs_per_task: int, max_hot: int = DEFAULT_MAX_HOT_INSTANTS
-) -> DataFrame:
-    """(instant, buckets, copy_device) for the hottest instants with more than ``max_pairs_per_task`` pairs.
-
-    At most ``max_hot`` instants, the ones with most pairs, are returned; any
-    further instant over the budget is joined exactly like a cold one, only
-    without being split.
-    """
+def hot_instants(device: DataFrame, phone: DataFrame, max_pairs_per_task: int) -> DataFrame:
+    """(instant, buckets, copy_device) for every instant with more than ``max_pairs_per_task`` pairs."""
     dev = (
         device.where(F.col("sensorReadingTime").isNotNull())
         .groupBy(F.col("sensorReadingTime").alias("__t"))
@@ -78,8 +67,6 @@ def hot_instants(
     return (
         dev.join(ph, on="__t", how="inner")
         .where(pairs > F.lit(max_pairs_per_task))
-        .orderBy(pairs.desc(), F.col("__t"))
-        .limit(max_hot)
         .select(
             "__t",
             F.least(F.ceil(pairs / F.lit(max_pairs_per_task)), F.greatest("__m", "__n")).cast("int").alias("__buckets"),
@@ -89,35 +76,33 @@ def hot_instants(
 
 
 def _bucketed(rows: DataFrame, time_col: str, hot: DataFrame, copied_when: bool) -> DataFrame:
-    """Attach a salt bucket: copies into every bucket when this side is copied, else one hashed bucket.
+    """Attach a salt bucket: 0 at ordinary instants; at hot ones every bucket if this side is copied, else one for each row.
 
-    ``hot`` holds at most ``max_hot`` rows (a few megabytes), so it is
-    broadcast and the feed is not shuffled for this lookup.
+    Of c identical rows, bucket number i from their hash on gets every k-th one, k being the instant's buckets.
     """
-    tagged = rows.join(F.broadcast(hot), rows[time_col] == hot["__t"], "left")
+    at_hot = rows[time_col] == hot["__t"]
+    ordinary = rows.join(hot, at_hot, "left_anti").withColumn("__bucket", F.lit(0))
+    counted = rows.join(hot, at_hot).groupBy(*[rows[c] for c in rows.columns], "__buckets", "__copy_device").agg(F.count(F.lit(1)).alias("__copies"))
     copied = F.col("__copy_device") == F.lit(copied_when)
-    hashed = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("__buckets"))
-    bucket = (
-        F.when(F.col("__buckets").isNull(), F.array(F.lit(0)))
-        .when(copied, F.sequence(F.lit(0), F.col("__buckets") - 1))
-        .otherwise(F.array(hashed.cast("int")))
-    )
-    return tagged.select(*[rows[c] for c in rows.columns], F.explode(bucket).alias("__bucket"))
+    reached = F.when(copied, F.col("__buckets")).otherwise(F.least("__buckets", "__copies")).cast("int")
+    dealt = counted.withColumn("__i", F.explode(F.sequence(F.lit(0), reached - 1)))
+    share = F.when(copied, F.col("__copies")).otherwise(F.floor((F.col("__copies") - 1 - F.col("__i")) / F.col("__buckets")) + 1)
+    first = F.when(copied, F.lit(0)).otherwise(F.pmod(F.xxhash64(*rows.columns), F.col("__buckets")))
+    bucket = F.pmod(first + F.col("__i"), F.col("__buckets")).cast("int").alias("__bucket")
+    repeated = dealt.select(*rows.columns, bucket, F.explode(F.sequence(F.lit(1).cast("long"), share)).alias("__copy")).drop("__copy")
+    return ordinary.unionByName(repeated)
 
 
-def balanced_training_pairs(
-    device: DataFrame,
-    phone: DataFrame,
-    max_pairs_per_task: int = DEFAULT_MAX_PAIRS_PER_TASK,
-    max_hot: int = DEFAULT_MAX_HOT_INSTANTS,
-) -> DataFrame:
+def balanced_training_pairs(device: DataFrame, phone: DataFrame, max_pairs_per_task: int = DEFAULT_MAX_PAIRS_PER_TASK) -> DataFrame:
     """The rows of ``training_pairs``, with hot instants split into buckets of bounded pair counts.
 
-    The hot instants are found first (one small job: counts per instant of
-    each feed) and checkpointed to the session's checkpoint folder, so both
-    sides broadcast the same stored table instead of recomputing it.
+    The hot instants are found first (one small job: counts per instant of each feed) and stored in the session's
+    checkpoint folder, so the planner knows their size when it chooses how to look them up.
     """
-    hot = hot_instants(device, phone, max_pairs_per_task, max_hot).checkpoint(eager=True)
+    spark = device.sparkSession
+    path = work_folder(spark, "hot-instants")
+    hot_instants(device, phone, max_pairs_per_task).write.parquet(path)
+    hot = spark.read.parquet(path)
     d = _bucketed(device, "sensorReadingTime", hot, True).alias("d")
     p = _bucketed(phone, "timeStamp", hot, False).alias("p")
     joined = d.join(

@@ -49,7 +49,7 @@ def device_by_instant(device: DataFrame) -> DataFrame:
         .groupBy(F.col("sensorReadingTime").alias("timeStamp"))
         .agg(
             F.count(F.lit(1)).alias("m"),
-            F.sum("distanceFromObject").alias("sum_d"),
+            F.sum(F.col("distanceFromObject").cast("double")).alias("sum_d"),
             F.count("distanceFromObject").alias("cnt_d"),
         )
     )

@@ -55,7 +55,7 @@ class ConsentPipeline:
 
     @cached_property
     def machine_learning_curated(self) -> DataFrame:
-        return align.training_pairs(self.step_trainer_trusted, self.accelerometer_trusted)
+        return align.balanced_training_pairs(self.step_trainer_trusted, self.accelerometer_trusted)
 
     # Stricter variants: each reading once, consent-dated, or owner-matched.
 
@@ -73,7 +73,7 @@ class ConsentPipeline:
 
     @cached_property
     def training_semi(self) -> DataFrame:
-        return align.training_pairs(self.step_trainer_trusted_semi, self.accelerometer_trusted_semi)
+        return align.balanced_training_pairs(self.step_trainer_trusted_semi, self.accelerometer_trusted_semi)
 
     @cached_property
     def training_owner_matched(self) -> DataFrame:

@@ -165,7 +165,7 @@ def register_landing_tables(spark: SparkSession, layout: ZoneLayout, database: s
             f"{layout.landing}/{feed}",
             fmt="json",
             replace=True,
-            options={"recursiveFileLookup": "true"},
+            options={"recursiveFileLookup": "true"} | schemas.JSON_OPTIONS,
             properties={"classification": "json", "zone": "landing"},
         )
         tables[table] = catalog.read_table(spark, database, table)

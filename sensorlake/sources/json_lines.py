@@ -40,12 +40,15 @@ def line_status(line: Column) -> Column:
     """blank / accepted / malformed / extra_content for one raw line.
 
     A complete first object followed by anything else is found by parsing the
-    line wrapped in brackets as an array: exactly one element, and nothing
-    after the object's closing brace, means the line held one object only.
+    line inside an array that ends with a marker of its own: exactly two
+    elements, the marker last, mean that the line held one object only.  The
+    marker is a hash of the line, so the line can't contain it.
     """
+    mark = F.xxhash64(line, F.lit("end of line")).cast("string")
     as_map = F.from_json(line, "map<string,string>", JSON_OPTIONS)
-    as_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
-    single = as_array.isNotNull() & (F.size(as_array) == 1) & line.rlike(r"\}\s*$")
+    as_array = F.from_json(F.concat(F.lit("["), line, F.lit(',{"end":"'), mark, F.lit('"}]')), "array<map<string,string>>", JSON_OPTIONS)
+    ended = F.coalesce(F.get(as_array, F.lit(1))["end"] == mark, F.lit(False))
+    single = as_array.isNotNull() & (F.size(as_array) == 2) & ended
     return (
         F.when(~line.rlike(r"\S"), F.lit(BLANK))
         .when(as_map.isNull(), F.lit(MALFORMED))

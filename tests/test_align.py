@@ -40,3 +40,12 @@ def test_hot_instant_is_split_into_buckets(spark):
     device, phone = _feeds(spark)
     hot = {r["__t"]: (r["__buckets"], r["__copy_device"]) for r in align.hot_instants(device, phone, 100).collect()}
     assert hot == {1000: (24, True)}
+
+
+def test_identical_readings_use_all_buckets(spark):
+    device = spark.range(0, 300).select(F.lit(5).cast("long").alias("sensorReadingTime"), F.lit("S").alias("serialNumber"), F.lit(1).cast("long").alias("distanceFromObject"))
+    phone = spark.range(0, 700).select(F.lit("u").alias("user"), F.lit(5).cast("long").alias("timeStamp"), *[F.lit(0.5).alias(a) for a in "xyz"])
+    hot = align.hot_instants(device, phone, 10_000)
+    buckets = [r["count"] for r in align._bucketed(phone, "timeStamp", hot, False).groupBy("__bucket").count().collect()]
+    assert len(buckets) == 21 and sum(buckets) == 700 and max(buckets) - min(buckets) <= 1
+    assert align.balanced_training_pairs(device, phone, 10_000).count() == 300 * 700

@@ -215,3 +215,31 @@ def test_single_quoted_lines_are_not_json(spark, scratch):
     assert sum(1 for r in rows if all(v is None for v in r)) == 1
     df = spark.createDataFrame([(f"landing/customer/d/{i}.json", i, line) for i, line in enumerate(lines)], "path string, line_no int, line string")
     assert [r.status for r in json_lines.classify_lines(df).orderBy("line_no").collect()] == ["malformed", "accepted"]
+
+
+def test_csv_round_trip_keeps_any_text(spark, scratch):
+    texts = ["two\nlines", "a\r\nb", "\\N", "\\\\N", "\\n", "\\\\\nend\\", '"quoted", \\"so\\"', "", " ", "'", ",", None, '"', '\\"']
+    df = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, n long")
+    path = os.path.join(scratch, "texts")
+    write_csv(df, path)
+    assert [r.text for r in read_csv(spark, path, df.schema).orderBy("n").collect()] == texts
+
+
+def test_lines_with_more_than_one_object_are_told_apart(spark):
+    from sensorlake.sources.json_lines import line_status
+
+    # Made-up lines, some with an ending that closes a bracket of its own.
+    want = {'{"a":1}': "accepted", ' {"a":{"b":[1]}} ': "accepted", '{"a":1}]}': "extra_content", '{"a":1} ] garbage }': "extra_content", '{"a":1},': "extra_content"}
+    want |= {'{"a":1}{"b":2}': "extra_content", '{"a":1},{"end":"1"}': "extra_content", '{"a":1': "malformed", " ": "blank", "{}": "accepted"}
+    rows = spark.createDataFrame([(k,) for k in want], "line string")
+    assert {r.line: r.status for r in rows.select("line", line_status(F.col("line")).alias("status")).collect()} == want
+
+
+def test_inferred_report_takes_any_key(spark, scratch):
+    from sensorlake.plans.ingest import inferred_schema_report
+    from sensorlake.schemas import FEEDS
+
+    for feed in FEEDS:
+        spark.createDataFrame([('{"it\'s":1,"a`b":"x"}',), ('{"it\'s":null}',)], "value string").write.text(f"{scratch}/landing/{feed}")
+    rows = {(r.feed, r.column_name): (r.data_type, r.total_rows, r.non_null_rows) for r in inferred_schema_report(spark, f"{scratch}/landing").collect()}
+    assert rows == {(f, c): (t, 2, 1) for f in FEEDS for c, t in (("it's", "bigint"), ("a`b", "string"))}

@@ -73,12 +73,10 @@ def test_aggregations_combine_before_the_shuffle(spark, sf001):
     assert plan.count("HashAggregate") >= 2
 
 
-def test_balanced_join_broadcasts_the_hot_instants(spark, sf001):
+def test_hot_instants_are_looked_up_without_moving_the_feeds(spark, sf001):
     from sensorlake.operators import align
 
     p = R.pipeline(spark, sf001)
     plan = plan_of(align.balanced_training_pairs(p.step_trainer_trusted, p.accelerometer_trusted))
-    lookups = re.findall(r"(\w+Join) LeftOuter", plan)
-    assert lookups and set(lookups) == {"BroadcastHashJoin"}, lookups
-    # each feed is shuffled once, on (instant, bucket), for the pairing join
-    assert len(set(re.findall(r"hashpartitioning\((sensorReadingTime|timeStamp)#\d+L, __bucket#\d+", plan))) == 2
+    lookups = re.findall(r"(\w+Join) LeftAnti", plan)
+    assert lookups and set(lookups) == {"BroadcastHashJoin"}, lookups  # by their measured size, without a hint
