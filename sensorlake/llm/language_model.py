@@ -42,6 +42,11 @@ EDGE = 0xFF
 PRIOR = 0.3
 ROUNDS, RATE = 3, 0.3
 GATES, BINS = 20, 33
+#: The gate tells apart how often the longest context and the one before it have been seen.
+LONGEST_SEEN = np.array([1, 3, 10, 50], dtype=np.float32)
+LONG_SEEN = np.array([1, 6, 60], dtype=np.float32)
+#: A worker keeps the scores of up to two to this power runs.
+KEPT_BITS = 22
 FREQUENT_WORDS = 1 << 17
 #: Distinct keys that a task holds before it merges them, and passes them on if most are new.
 HELD_KEYS = 1_500_000
@@ -120,31 +125,66 @@ class BitModel:
     def inputs(self, context: list[np.ndarray], node: np.ndarray, without: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The predictors' log odds and the gate; ``without`` leaves one occurrence of that bit out."""
         odds, seen = np.empty((len(ORDERS), len(node)), dtype=np.float32), []
+        pairs = self.counts.view(np.uint32).reshape(-1)  # both counts of a slot in one number
         for i, c in enumerate(context):
-            pair = self.counts[slots(c, node)].astype(np.float32)
+            pair = pairs[slots(c, node)].view(np.float16).reshape(-1, 2).astype(np.float32)
             zero, one = pair[:, 0], pair[:, 1]  # the longest context hasn't counted runs that occur once
             if without is not None and i < len(context) - 1:
-                zero, one = np.maximum(zero - (1 - without), 0), np.maximum(one - without, 0)
-            odds[i] = np.log((one + PRIOR) / (zero + PRIOR))
+                zero, one = np.maximum(zero - (1 - without), np.float32(0)), np.maximum(one - without, np.float32(0))
+            np.log((one + np.float32(PRIOR)) / (zero + np.float32(PRIOR)), out=odds[i])
             seen.append(zero + one)
-        gate = np.searchsorted([1, 3, 10, 50], seen[4], side="right") * 4 + np.searchsorted([1, 6, 60], seen[3], side="right")
+        gate = np.searchsorted(LONGEST_SEEN, seen[4], side="right") * 4 + np.searchsorted(LONG_SEEN, seen[3], side="right")
         return odds, gate
 
     def mixed(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
         return np.clip(np.einsum("ij,ji->j", odds, self.weights[gate]), -12, 12)
 
+
+class RunScores:
+    """A fitted model made ready for scoring: the log odds of every slot, and what the gate asks of it.
+
+    Scores of runs are kept between blocks in a table of fixed size, since most runs of a text occur in others too.
+    """
+
+    def __init__(self, model: BitModel):
+        zero, one = model.counts.astype(np.float32).T
+        self.odds = np.log((one + PRIOR) / (zero + PRIOR)).astype(np.float16)
+        seen = zero + one
+        self.seen = (np.searchsorted(LONGEST_SEEN, seen, side="right") * 4 + np.searchsorted(LONG_SEEN, seen, side="right")).astype(np.uint8)
+        self.weights = model.weights.T.astype(np.float32)
+        self.refined = model.refined.astype(np.float32)
+        self.runs = np.full(1 << KEPT_BITS, 1 << 63, dtype=np.uint64)  # runs are shorter numbers
+        self.scores = np.zeros(1 << KEPT_BITS, dtype=np.float32)
+
     def log_probability(self, runs: np.ndarray) -> np.ndarray:
         """log10 of the probability of each run's last byte."""
-        context, total = contexts(runs), np.zeros(len(runs))
+        context, total = contexts(runs), np.zeros(len(runs), dtype=np.float32)
         for node, bit in bits_of(runs):
-            odds, gate = self.inputs(context, node)
-            z = self.mixed(odds, gate)
-            place = (z + 12) * ((BINS - 1) / 24)
+            z = np.zeros(len(runs), dtype=np.float32)
+            at = [slots(c, node) for c in context]
+            gate = (self.seen[at[4]] & 28) + (self.seen[at[3]] & 3)
+            for weight, place in zip(self.weights, at):
+                z += weight[gate] * self.odds[place]
+            z = np.clip(z, -12, 12)
+            place = (z + 12) * np.float32((BINS - 1) / 24)
             low = np.minimum(place.astype(np.int64), BINS - 2)
-            part = place - low
+            part = place - low.astype(np.float32)
             z = (z + self.refined[gate, low] * (1 - part) + self.refined[gate, low + 1] * part) / 2
-            total -= np.logaddexp(0, np.where(bit > 0, -z, z))
-        return total / np.log(10)
+            total -= np.logaddexp(np.float32(0), np.where(bit > 0, -z, z))
+        return total / np.float32(np.log(10))
+
+    def of(self, runs: np.ndarray) -> np.ndarray:
+        """``log_probability`` of runs in any order; each new one is worked out once."""
+        place = (runs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - KEPT_BITS)).astype(np.int64)
+        scores = self.scores[place]
+        new = np.flatnonzero(self.runs[place] != runs)
+        if len(new):
+            distinct, which = np.unique(runs[new], return_inverse=True)
+            found = np.concatenate([self.log_probability(distinct[i : i + 16384]) for i in range(0, len(distinct), 16384)])
+            scores[new] = found[which]
+            first = place[new]
+            self.scores[first], self.runs[first] = scores[new], runs[new]
+        return scores
 
 
 def fit_bit_model(runs: DataFrame) -> BitModel:
@@ -241,7 +281,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, below = n_words + ends, float(n_words + ends + distinct + (ends > 0) + 1)
     top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
     order = np.argsort(top["key"].to_numpy())
-    shared = spark.sparkContext.broadcast((model, top["key"].to_numpy()[order], top["n"].to_numpy()[order]))
+    shared = spark.sparkContext.broadcast((RunScores(model), top["key"].to_numpy()[order], top["n"].to_numpy()[order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, keys, counts = shared.value
@@ -249,8 +289,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 runs, doc = byte_runs(block)
-                distinct, which = np.unique(runs, return_inverse=True)
-                each = np.concatenate([model.log_probability(distinct[at : at + 65536]) for at in range(0, len(distinct), 65536)])
+                each = model.of(runs)
                 found = words_of(block)
                 word = found.hash.view(np.int64)
                 at = np.minimum(np.searchsorted(keys, word), max(len(keys) - 1, 0))
@@ -263,7 +302,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     pa.array(found.per_doc + 1),
                     pa.array(np.bincount(found.doc[known], minlength=block.n) + (ends > 0)),
                     pa.array(base),
-                    pa.array(np.bincount(doc, each[which], block.n)),
+                    pa.array(np.bincount(doc, each, block.n)),
                     pa.ListArray.from_arrays(pa.array(stops.astype(np.int32)), pa.array(rare)),
                 ]
                 row += block.n
