@@ -14,7 +14,6 @@ stand before it in its shard.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -25,9 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.textscan import texts
+from sensorlake.llm.textscan import byte_view, texts
 from sensorlake.llm.tokenizer_files import read_text, tokenizer_path
-from sensorlake.llm.wordcache import BLANKS, CachedEncoder
+from sensorlake.llm.wordcache import UNSAFE, CachedEncoder
 from sensorlake.session import work_folder
 from sensorlake.sources.tables import read_named
 
@@ -60,7 +59,8 @@ class LibraryEncoder:
     """The tokenizers library behind a cache of words.
 
     Words missing from the cache are encoded together as one text.  As each begins with a space, no token
-    crosses from one into the next, and the tokens' lengths in bytes tell them apart again.
+    crosses from one into the next, and the tokens' lengths in bytes tell them apart again.  Only where blanks
+    meet at a border is each encoded alone.
     """
 
     def __init__(self, description: str):
@@ -77,25 +77,24 @@ class LibraryEncoder:
         self.cache = CachedEncoder(self._encode_all, added)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _encode_all(self, parts: list[str]) -> list[bytes]:
-        found: dict[str, bytes] = {}
-        plain = [p for p in parts if p[0] == " " and len(p) > 1 and p[1] not in _BLANK and p[-1] not in _BLANK]
-        for at in range(0, len(plain), 1000):
-            group = plain[at : at + 1000]
-            ids = self._ids("".join(group))
-            ends = np.searchsorted(np.cumsum(self.length[ids]), np.cumsum([len(p.encode()) for p in group])) + 1
-            found.update(zip(group, (x.tobytes() for x in np.split(ids, ends[:-1]))))
-        return [found[p] if p in found else self._ids(p).tobytes() for p in parts]
+        if len(parts) > 1 and not UNSAFE.search("".join(parts)):
+            return [ids for at in range(0, len(parts), 1000) for ids in self._encode_joined(parts[at : at + 1000])]
+        return [self._ids(p).tobytes() for p in parts]
+
+    def _encode_joined(self, parts: list[str]) -> list[bytes]:
+        ids = self._ids("".join(parts))
+        sizes = np.fromiter(map(len, map(str.encode, parts)), np.int64, len(parts))
+        ends = (4 * np.searchsorted(np.cumsum(self.length[ids]), np.cumsum(sizes)) + 4).tolist()
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
     def encode(self, text: str) -> bytes:
         return self.cache.encode(text)
 
 
-_BLANK = set(re.findall(f"[{BLANKS}]", "".join(map(chr, range(0x3001)))))
-
-
 @lru_cache(maxsize=2)
 def _loaded(description: str) -> LibraryEncoder:
     return LibraryEncoder(description)
@@ -121,11 +120,11 @@ def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for row in batch.column(0):
-                found = np.bincount(np.frombuffer(row.as_py(), "<u4"))
-                if len(found) > len(total):
-                    total, found = found, total
-                total[: len(found)] += found
+            data, offsets = byte_view(batch.column(0))
+            found = np.bincount(np.frombuffer(data[offsets[0] : offsets[-1]].tobytes(), "<u4"))
+            if len(found) > len(total):
+                total, found = found, total
+            total[: len(found)] += found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 

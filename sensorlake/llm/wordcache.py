@@ -19,6 +19,7 @@ UNSAFE = re.compile(rf"[{BLANKS}] (?:[{BLANKS}]|\Z)")
 SAFE_CUT = re.compile(rf"(?<=[^{BLANKS}]) (?=[^{BLANKS}])")
 
 KEPT_WORDS = 800_000
+KEPT_FIRSTS = 50_000
 
 
 class CachedEncoder:
@@ -29,6 +30,7 @@ class CachedEncoder:
         self.added = {token: number.to_bytes(4, "little") for token, number in added.items()}
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.words: dict[str, bytes] = {}
+        self.firsts: dict[str, bytes] = {}  # by beginning of a text, which no space precedes
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text."""
@@ -40,12 +42,14 @@ class CachedEncoder:
         if not text:
             return b""
         first, *words = SAFE_CUT.split(text) if UNSAFE.search(text) else text.split(" ")
-        known = list(map(self.words.get, words))
-        if None in known:
-            missing = list({w for w, k in zip(words, known) if k is None})
-            found = dict(zip(missing, self.encode_all([f" {w}" for w in missing])))
-            known = [found[w] if k is None else k for w, k in zip(words, known)]
-            if len(self.words) + len(found) > KEPT_WORDS:
+        missing = list(set(words).difference(self.words))
+        if missing:
+            if len(self.words) + len(missing) > KEPT_WORDS:
                 self.words.clear()
-            self.words.update(found)
-        return b"".join([*(self.encode_all([first]) if first else []), *known])
+                missing = list(set(words))
+            self.words.update(zip(missing, self.encode_all([f" {w}" for w in missing])))
+        if first and first not in self.firsts:
+            if len(self.firsts) >= KEPT_FIRSTS:
+                self.firsts.clear()
+            self.firsts[first] = self.encode_all([first])[0]
+        return b"".join([self.firsts.get(first, b""), *map(self.words.__getitem__, words)])
