@@ -153,12 +153,11 @@ class RunScores:
         self.seen = (np.searchsorted(LONGEST_SEEN, seen, side="right") * 4 + np.searchsorted(LONG_SEEN, seen, side="right")).astype(np.uint8)
         self.weights = model.weights.T.astype(np.float32)
         self.refined = model.refined.astype(np.float32)
-        self.runs = np.full(1 << KEPT_BITS, 1 << 63, dtype=np.uint64)  # runs are shorter numbers
-        self.scores = np.zeros(1 << KEPT_BITS, dtype=np.float32)
+        self.runs = self.scores = None  # made by the worker that uses them
 
     def log_probability(self, runs: np.ndarray) -> np.ndarray:
         """log10 of the probability of each run's last byte."""
-        context, total = contexts(runs), np.zeros(len(runs), dtype=np.float32)
+        context, total = contexts(runs), np.zeros(len(runs))
         for node, bit in bits_of(runs):
             z = np.zeros(len(runs), dtype=np.float32)
             at = [slots(c, node) for c in context]
@@ -171,10 +170,13 @@ class RunScores:
             part = place - low.astype(np.float32)
             z = (z + self.refined[gate, low] * (1 - part) + self.refined[gate, low + 1] * part) / 2
             total -= np.logaddexp(np.float32(0), np.where(bit > 0, -z, z))
-        return total / np.float32(np.log(10))
+        return total / np.log(10)
 
     def of(self, runs: np.ndarray) -> np.ndarray:
         """``log_probability`` of runs in any order; each new one is worked out once."""
+        if self.runs is None:
+            self.runs = np.full(1 << KEPT_BITS, 1 << 63, dtype=np.uint64)  # runs are smaller numbers
+            self.scores = np.zeros(1 << KEPT_BITS, dtype=np.float32)
         place = (runs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - KEPT_BITS)).astype(np.int64)
         scores = self.scores[place]
         new = np.flatnonzero(self.runs[place] != runs)

@@ -52,7 +52,7 @@ def test_scores(documents, monkeypatch):
 def test_next_bytes_share_one_probability(spark, documents):
     model = lm.fit_bit_model(lm.counted(texts(documents(list(enumerate(sentences(50, 3))))), lambda b: lm.byte_runs(b)[0]))
     past = int.from_bytes(b"he riv", "big") << 8
-    log10 = model.log_probability(np.array([past | b for b in range(256)], dtype=np.uint64))
+    log10 = lm.RunScores(model).log_probability(np.array([past | b for b in range(256)], dtype=np.uint64))
     assert math.isclose((10**log10).sum(), 1, rel_tol=1e-6) and log10.argmax() == ord("e")
 
 
