@@ -12,27 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions import count_rows
-from sensorlake.operators.consent import customer_unconsented, distinct_keys, owner_pairs
+from sensorlake.operators.consent import customer_unconsented, distinct_keys, join_spread
+from sensorlake.operators.pair_summaries import phone_by_instant_user
 from sensorlake.schemas import CONSENT
 
 
-def hot_timestamp_report(device: DataFrame, phone: DataFrame, k: int = 100) -> DataFrame:
+def hot_timestamp_report(device: DataFrame, phone: DataFrame, k: int = 100, records: DataFrame | None = None) -> DataFrame:
     """The k instants producing the most training pairs.
 
     (timeStamp, device_rows, phone_rows, pairs, phone_users).  Both feeds are
     counted per instant first; the pair count is the product of the two
-    counts, so the m x n pairs themselves are never built.
+    counts, so the m x n pairs themselves are never built.  For ``records``
+    see ``pair_summaries.phone_by_instant_user``.
     """
     dev = (
         device.where(F.col("sensorReadingTime").isNotNull())
         .groupBy(F.col("sensorReadingTime").alias("timeStamp"))
         .agg(count_rows().alias("device_rows"))
     )
-    ph = (
-        phone.where(F.col("timeStamp").isNotNull())
-        .groupBy("timeStamp")
-        .agg(count_rows().alias("phone_rows"), F.countDistinct("user").alias("phone_users"))
-    )
+    per_user = phone_by_instant_user(phone, records).select("timeStamp", "user", "n")
+    ph = per_user.groupBy("timeStamp").agg(F.sum("n").alias("phone_rows"), F.count("user").alias("phone_users"))
     both = dev.join(ph, on="timeStamp", how="inner").select(
         "timeStamp",
         "device_rows",
@@ -43,18 +42,6 @@ def hot_timestamp_report(device: DataFrame, phone: DataFrame, k: int = 100) -> D
     return both.orderBy(F.desc("pairs"), F.asc("timeStamp")).limit(k)
 
 
-def cross_user_pairs(training: DataFrame, curated: DataFrame) -> DataFrame:
-    """(training_rows, owner_rows, cross_user_rows): training rows paired with someone else's device."""
-    owners = owner_pairs(curated).select(
-        F.col("email").alias("user"), "serialNumber", F.lit(True).alias("__owner")
-    )
-    flagged = training.select("user", "serialNumber").join(owners, on=["user", "serialNumber"], how="left")
-    return flagged.agg(
-        count_rows().alias("training_rows"),
-        F.count_if(F.col("__owner").isNotNull()).alias("owner_rows"),
-    ).withColumn("cross_user_rows", F.col("training_rows") - F.col("owner_rows"))
-
-
 def pre_consent_readings(readings: DataFrame, trusted: DataFrame) -> DataFrame:
     """(user, readings, before_consent) per consenting email with landing readings.
 
@@ -66,7 +53,7 @@ def pre_consent_readings(readings: DataFrame, trusted: DataFrame) -> DataFrame:
         .groupBy(F.col("email").alias("user"))
         .agg(F.min(CONSENT).alias("__earliest"))
     )
-    joined = readings.select("user", "timeStamp").join(earliest, on="user", how="inner")
+    joined = join_spread(readings.select("user", "timeStamp"), earliest, "user")
     return joined.groupBy("user").agg(
         count_rows().alias("readings"),
         F.count_if(F.col("timeStamp").isNotNull() & (F.col("timeStamp") < F.col("__earliest"))).alias(

@@ -68,6 +68,21 @@ def distinct_keys(table: DataFrame, column: str, alias: str) -> DataFrame:
     return join_keys(table, column, alias).distinct()
 
 
+#: Parts into which the rows of every key are dealt where the other side has one row per key.
+SPREAD = 16
+
+
+def join_spread(rows: DataFrame, per_key: DataFrame, key: str, by: str = "timeStamp") -> DataFrame:
+    """Inner join with a table of one row per key, each key's rows dealt to ``SPREAD`` tasks by a column of theirs.
+
+    Adaptive execution can't split a join whose other side comes straight from an
+    aggregate, so the small table is copied into every part instead.
+    """
+    dealt = rows.withColumn("__part", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int"))
+    copied = per_key.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return dealt.join(copied, [key, "__part"]).drop("__part")
+
+
 def accelerometer_trusted(readings: DataFrame, trusted: DataFrame) -> DataFrame:
     """Phone readings once per consenting record whose email equals the reading's user."""
     return gate_repeating(readings, "user", trusted, "email")
@@ -88,7 +103,7 @@ def accelerometer_trusted_since_consent(readings: DataFrame, trusted: DataFrame)
     earliest = trusted.where(F.col("email").isNotNull()).groupBy(F.col("email").alias("user")).agg(
         F.min(CONSENT).alias("__earliest_consent")
     )
-    kept = readings.join(earliest, on="user", how="inner").where(
+    kept = join_spread(readings, earliest, "user").where(
         F.col("timeStamp").isNotNull() & (F.col("__earliest_consent") <= F.col("timeStamp"))
     )
     return kept.select(*readings.columns)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.consent import owner_pairs
+from sensorlake.operators.consent import join_spread, owner_pairs
 from sensorlake.operators.quality import side_by_side, stack_null_counts
 from sensorlake.schemas import TRAINING_COLUMNS
 
@@ -30,8 +30,13 @@ def _sum(c: Column) -> Column:
     return F.sum(c)
 
 
-def phone_by_instant_user(phone: DataFrame) -> DataFrame:
-    """(timeStamp, user, n, sum_/cnt_/nul_ per axis): phone readings per instant and user."""
+def phone_by_instant_user(phone: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """(timeStamp, user, n, sum_/cnt_/nul_ per axis): phone readings per instant and user.
+
+    With ``records`` (customer records), ``phone`` holds readings of anyone, and
+    each counts once per record with its user's email.  They are counted before
+    they meet the records, so a very active user's readings aren't gathered in one task.
+    """
     aggs = [F.count(F.lit(1)).alias("n")]
     for a in AXES:
         aggs += [
@@ -39,7 +44,12 @@ def phone_by_instant_user(phone: DataFrame) -> DataFrame:
             F.count(a).alias(f"cnt_{a}"),
             F.count_if(F.col(a).isNull()).alias(f"nul_{a}"),
         ]
-    return phone.where(F.col("timeStamp").isNotNull()).groupBy("timeStamp", "user").agg(*aggs)
+    counts = phone.where(F.col("timeStamp").isNotNull()).groupBy("timeStamp", "user").agg(*aggs)
+    if records is None:
+        return counts
+    per_email = records.where(F.col("email").isNotNull()).groupBy(F.col("email").alias("user")).agg(F.count(F.lit(1)).alias("__records"))
+    measures = [c for c in counts.columns if c not in ("timeStamp", "user")]
+    return join_spread(counts, per_email, "user").select("timeStamp", "user", *[(F.col(c) * F.col("__records")).alias(c) for c in measures])
 
 
 def device_by_instant(device: DataFrame) -> DataFrame:
@@ -55,18 +65,18 @@ def device_by_instant(device: DataFrame) -> DataFrame:
     )
 
 
-def _joined(device: DataFrame, phone: DataFrame) -> DataFrame:
-    return phone_by_instant_user(phone).join(device_by_instant(device), on="timeStamp", how="inner")
+def _joined(device: DataFrame, phone: DataFrame, records: DataFrame | None) -> DataFrame:
+    return phone_by_instant_user(phone, records).join(device_by_instant(device), on="timeStamp", how="inner")
 
 
-def readings_per_user(device: DataFrame, phone: DataFrame) -> DataFrame:
+def readings_per_user(device: DataFrame, phone: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """(user, total_readings) of the training table over these feeds."""
-    return _joined(device, phone).groupBy("user").agg(_sum(F.col("n") * F.col("m")).alias("total_readings"))
+    return _joined(device, phone, records).groupBy("user").agg(_sum(F.col("n") * F.col("m")).alias("total_readings"))
 
 
-def sensor_means_per_user(device: DataFrame, phone: DataFrame) -> DataFrame:
+def sensor_means_per_user(device: DataFrame, phone: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """(user, avg_x, avg_y, avg_z, avg_distance) of the training table over these feeds."""
-    j = _joined(device, phone)
+    j = _joined(device, phone, records)
     aggs = []
     for a in AXES:
         aggs.append(
@@ -78,16 +88,16 @@ def sensor_means_per_user(device: DataFrame, phone: DataFrame) -> DataFrame:
     return j.groupBy("user").agg(*aggs)
 
 
-def axis_null_summary(device: DataFrame, phone: DataFrame) -> DataFrame:
+def axis_null_summary(device: DataFrame, phone: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """(total_records, null_x, null_y, null_z); the null sums are NULL when there are no pairs."""
-    j = _joined(device, phone)
+    j = _joined(device, phone, records)
     return j.agg(
         F.coalesce(_sum(F.col("n") * F.col("m")), F.lit(0)).cast("bigint").alias("total_records"),
         *[_sum(F.col(f"nul_{a}") * F.col("m")).cast("bigint").alias(f"null_{a}") for a in AXES],
     )
 
 
-def training_rows_per_serial(device: DataFrame, phone: DataFrame) -> DataFrame:
+def training_rows_per_serial(device: DataFrame, phone: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """(serialNumber, training_rows, paired_users) of the training table over these feeds.
 
     Rows: device readings per (instant, serial) times phone readings per
@@ -99,7 +109,7 @@ def training_rows_per_serial(device: DataFrame, phone: DataFrame) -> DataFrame:
         .groupBy(F.col("sensorReadingTime").alias("timeStamp"), "serialNumber")
         .agg(F.count(F.lit(1)).alias("m"))
     )
-    ph = phone_by_instant_user(phone).select("timeStamp", "user", "n")
+    ph = phone_by_instant_user(phone, records).select("timeStamp", "user", "n")
     per_instant = ph.groupBy("timeStamp").agg(F.sum("n").alias("n"))
     rows = dev.join(per_instant, on="timeStamp", how="inner").groupBy("serialNumber").agg(
         _sum(F.col("m") * F.col("n")).alias("training_rows")
@@ -117,13 +127,13 @@ def training_rows_per_serial(device: DataFrame, phone: DataFrame) -> DataFrame:
     )
 
 
-def cross_user_pairs(device: DataFrame, phone: DataFrame, curated: DataFrame) -> DataFrame:
+def cross_user_pairs(device: DataFrame, phone: DataFrame, curated: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """(training_rows, owner_rows, cross_user_rows) of the training table over these feeds.
 
     Owner rows are counted through the owner pairs, with the owner in the join
     key, so the cross-person pairs are never formed.
     """
-    ph = phone_by_instant_user(phone).select("timeStamp", "user", "n")
+    ph = phone_by_instant_user(phone, records).select("timeStamp", "user", "n")
     total = ph.join(device_by_instant(device).select("timeStamp", "m"), on="timeStamp", how="inner").agg(
         F.coalesce(_sum(F.col("n") * F.col("m")), F.lit(0)).cast("bigint").alias("training_rows")
     )

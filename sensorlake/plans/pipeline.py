@@ -77,9 +77,10 @@ class ConsentPipeline:
 
     @cached_property
     def training_owner_matched(self) -> DataFrame:
+        # every owner is a consenting user of a curated device, so the landing feeds need no gate of their own
         return align.owner_matched_pairs(
-            self.step_trainer_trusted_semi,
-            self.accelerometer_trusted_semi,
+            self.step_trainer_landing,
+            self.accelerometer_landing,
             consent.owner_pairs(self.customer_curated),
         )
 

@@ -297,3 +297,86 @@ UNION ALL SELECT 'accelerometer_trusted', count(*) FROM accelerometer_trusted
 UNION ALL SELECT 'customer_curated', count(*) FROM customer_curated
 UNION ALL SELECT 'step_trainer_trusted', count(*) FROM step_trainer_trusted
 """
+
+# Sessions split where the next instant is more than five minutes later.
+EXERCISE_SESSIONS_SQL = CONSENT_CHAIN + """
+, phone AS (SELECT "user", timeStamp AS t, count(*) AS n FROM accelerometer_trusted_semi WHERE timeStamp IS NOT NULL GROUP BY ALL
+), device AS (
+    SELECT o.email AS "user", s.sensorReadingTime AS t, count(*) AS m
+    FROM step_trainer_trusted_semi s JOIN owner_pairs o USING (serialNumber) GROUP BY ALL
+), marked AS (
+    SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY "user" ORDER BY t) > 300000 THEN 1 ELSE 0 END AS starts FROM phone
+), numbered AS (SELECT *, sum(starts) OVER (PARTITION BY "user" ORDER BY t) AS session FROM marked)
+SELECT "user", min(t) AS session_start, max(t) AS session_end, max(t) - min(t) AS duration_ms,
+       sum(n)::BIGINT AS phone_readings, coalesce(sum(m), 0)::BIGINT AS device_readings
+FROM numbered LEFT JOIN device USING ("user", t) GROUP BY "user", session
+"""
+
+NEAR_MISS_PAIRS_SQL = CONSENT_CHAIN + """
+, device AS (SELECT row_number() OVER () AS id, * FROM step_trainer_trusted_semi
+), near AS (
+    SELECT d.id, d.serialNumber, min(abs(a.timeStamp - d.sensorReadingTime)) AS nearest, count(*) AS pairs
+    FROM device d JOIN owner_pairs o ON o.serialNumber = d.serialNumber
+    JOIN accelerometer_trusted_semi a ON a."user" = o.email AND a.timeStamp BETWEEN d.sensorReadingTime - 3 AND d.sensorReadingTime + 3
+    GROUP BY ALL
+)
+SELECT serialNumber, count(*) AS near_miss_readings, sum(pairs)::BIGINT AS near_miss_pairs FROM near WHERE nearest > 0 GROUP BY serialNumber
+"""
+
+FAULTY_CLOCK_READINGS_SQL = CONSENT_CHAIN + """
+, faulty AS (
+    SELECT row_number() OVER () AS id, "user", timeStamp AS t FROM accelerometer_landing
+    WHERE "user" IS NOT NULL AND (timeStamp = 0 OR timeStamp BETWEEN 1000000000 AND 9999999999)
+), lost AS (
+    SELECT f.id, count(*) AS pairs FROM faulty f JOIN owner_pairs o ON o.email = f."user"
+    JOIN step_trainer_trusted_semi s ON s.serialNumber = o.serialNumber AND s.sensorReadingTime BETWEEN f.t * 1000 AND f.t * 1000 + 999
+    WHERE f.t > 0 GROUP BY f.id
+)
+SELECT "user", count(*) FILTER (t = 0) AS zero_readings, count(*) FILTER (t > 0) AS seconds_readings, coalesce(sum(pairs), 0)::BIGINT AS lost_pairs
+FROM faulty LEFT JOIN lost USING (id) GROUP BY "user"
+"""
+
+REGISTRATIONS = """
+WITH each AS (
+    SELECT email, registrationDate, bool_or(shareWithResearchAsOfDate IS NOT NULL) AS consented
+    FROM customer_landing WHERE email IS NOT NULL AND registrationDate IS NOT NULL GROUP BY ALL
+), placed AS (
+    SELECT *, lag(consented) OVER w AS before, lead(registrationDate) OVER w AS until, row_number() OVER (w ROWS UNBOUNDED PRECEDING) AS place
+    FROM each WINDOW w AS (PARTITION BY email ORDER BY registrationDate)
+)
+"""
+
+CONSENT_HISTORY_SQL = REGISTRATIONS + """
+SELECT email, registrationDate, consented,
+       CASE WHEN place = 1 THEN 'first' WHEN consented = before THEN 'unchanged' WHEN consented THEN 'granted' ELSE 'withdrawn' END AS change,
+       (SELECT count(*) FROM accelerometer_landing a WHERE consented AND a."user" = email
+            AND a.timeStamp >= registrationDate AND (until IS NULL OR a.timeStamp < until)) AS admitted_readings
+FROM placed
+"""
+
+TRAINING_DAILY_PUBLISH_SQL = CONSENT_CHAIN + """
+SELECT CASE WHEN timeStamp BETWEEN -62135596800000 AND 253402300799999
+            THEN DATE '1970-01-01' + CAST(floor(timeStamp / 86400000) AS INTEGER) END AS reading_day, count(*) AS row_count
+FROM training GROUP BY 1
+"""
+
+STORED_COUNTS = """
+SELECT 'customer_trusted' AS table_name, count(*) AS row_count FROM customer_trusted
+UNION ALL SELECT 'accelerometer_trusted', count(*) FROM accelerometer_trusted
+UNION ALL SELECT 'customer_curated', count(*) FROM customer_curated
+UNION ALL SELECT 'step_trainer_trusted', count(*) FROM step_trainer_trusted
+UNION ALL SELECT 'machine_learning_curated', count(*) FROM training
+"""
+
+ZONE_TABLES_CATALOG_SQL = CONSENT_CHAIN + STORED_COUNTS
+
+# The same chain over the customer records that are left, for the counts after the erasure.
+CONSENT_WITHDRAWAL_PURGE_SQL = f"""
+WITH before AS ({CONSENT_CHAIN}{STORED_COUNTS}), withdrawn AS (
+    {REGISTRATIONS} SELECT email FROM placed GROUP BY email HAVING bool_or(consented) AND NOT arg_max(consented, registrationDate)
+), remaining AS (
+    SELECT * FROM customer_landing c WHERE NOT EXISTS (SELECT 1 FROM withdrawn w WHERE w.email = c.email)
+), after AS ({CONSENT_CHAIN.replace("customer_landing", "remaining")}{STORED_COUNTS})
+SELECT table_name, b.row_count AS rows_before, a.row_count AS rows_after, b.row_count - a.row_count AS rows_removed
+FROM before b JOIN after a USING (table_name)
+"""

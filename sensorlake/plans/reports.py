@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import analytics, audits, consent, pair_summaries, quality, sketches, step_model
+from sensorlake.operators import analytics, audits, consent, history, pair_summaries, quality, sessions, sketches, step_model
 from sensorlake.plans.pipeline import ConsentPipeline
 from sensorlake.session import tune, work_folder
 from sensorlake.sources.tables import read_landing
@@ -90,19 +90,19 @@ def training_owner_matched(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per user."""
     p = pipeline(spark, data_dir)
-    return pair_summaries.readings_per_user(p.step_trainer_trusted, p.accelerometer_trusted)
+    return pair_summaries.readings_per_user(p.step_trainer_trusted, p.accelerometer_landing, p.customer_trusted)
 
 
 def sensor_means_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean acceleration axes and device distance per user over the training table."""
     p = pipeline(spark, data_dir)
-    return pair_summaries.sensor_means_per_user(p.step_trainer_trusted, p.accelerometer_trusted)
+    return pair_summaries.sensor_means_per_user(p.step_trainer_trusted, p.accelerometer_landing, p.customer_trusted)
 
 
 def axis_null_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training row count and nulls per acceleration axis."""
     p = pipeline(spark, data_dir)
-    return pair_summaries.axis_null_summary(p.step_trainer_trusted, p.accelerometer_trusted)
+    return pair_summaries.axis_null_summary(p.step_trainer_trusted, p.accelerometer_landing, p.customer_trusted)
 
 
 def top_users_by_readings(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -118,7 +118,7 @@ def table_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 def training_rows_per_serial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows and distinct paired phone users per device serial."""
     p = pipeline(spark, data_dir)
-    return pair_summaries.training_rows_per_serial(p.step_trainer_trusted, p.accelerometer_trusted)
+    return pair_summaries.training_rows_per_serial(p.step_trainer_trusted, p.accelerometer_landing, p.customer_trusted)
 
 
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +235,7 @@ def data_quality_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_timestamp_report(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The instants that produce the most training pairs."""
     p = pipeline(spark, data_dir)
-    return audits.hot_timestamp_report(p.step_trainer_trusted, p.accelerometer_trusted, k)
+    return audits.hot_timestamp_report(p.step_trainer_trusted, p.accelerometer_landing, k, p.customer_trusted)
 
 
 def consent_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +254,7 @@ def consent_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "curated_zone_build": pair_summaries.pair_count(p.step_trainer_trusted, p.accelerometer_trusted),
         "training_semi": pair_summaries.pair_count(p.step_trainer_trusted_semi, p.accelerometer_trusted_semi),
         "training_owner_matched": pair_summaries.owner_matched_count(
-            p.step_trainer_trusted_semi, p.accelerometer_trusted_semi, consent.owner_pairs(p.customer_curated)
+            p.step_trainer_trusted_semi, p.accelerometer_landing, consent.owner_pairs(p.customer_curated)
         ),
     }
     counts = quality.table_row_counts(feeds)
@@ -266,7 +266,7 @@ def consent_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows that pair a device with someone other than its curated owner."""
     p = pipeline(spark, data_dir)
-    return pair_summaries.cross_user_pairs(p.step_trainer_trusted, p.accelerometer_trusted, p.customer_curated)
+    return pair_summaries.cross_user_pairs(p.step_trainer_trusted, p.accelerometer_landing, p.customer_curated, p.customer_trusted)
 
 
 def pre_consent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,6 +293,33 @@ def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphan_readings(p.customer_landing, p.accelerometer_landing, p.step_trainer_landing)
 
 
+def consent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per email and registration, how research consent changed and how many phone readings it admits."""
+    p = pipeline(spark, data_dir)
+    return history.consent_history(p.customer_landing, p.accelerometer_landing)
+
+
+# Sessions and clocks -----------------------------------------------------------
+
+
+def exercise_sessions(spark: SparkSession, data_dir: str, gap_ms: int = sessions.GAP_MS) -> DataFrame:
+    """Each consenting user's exercise sessions with their phone and device readings."""
+    p = pipeline(spark, data_dir)
+    return sessions.exercise_sessions(p.accelerometer_trusted_semi, p.step_trainer_landing, consent.owner_pairs(p.customer_curated), gap_ms)
+
+
+def near_miss_pairs(spark: SparkSession, data_dir: str, max_offset_ms: int = sessions.MAX_OFFSET_MS) -> DataFrame:
+    """Per device, readings that miss their owner's phone reading by a few milliseconds."""
+    p = pipeline(spark, data_dir)
+    return sessions.near_miss_pairs(p.accelerometer_landing, p.step_trainer_landing, consent.owner_pairs(p.customer_curated), max_offset_ms)
+
+
+def faulty_clock_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, phone readings stamped 0 or in seconds, and the training pairs that they may have lost."""
+    p = pipeline(spark, data_dir)
+    return sessions.faulty_clock_readings(p.accelerometer_landing, p.step_trainer_landing, consent.owner_pairs(p.customer_curated))
+
+
 # Approximate counts and the step model ----------------------------------------
 
 

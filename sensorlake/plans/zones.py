@@ -100,7 +100,8 @@ def _rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0))
 
 
-def _counts_of(tables: dict[str, DataFrame]) -> DataFrame:
+def count_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) of every table, 0 for empty ones."""
     frames = [df.select(F.lit(name).alias("table_name")) for name, df in tables.items()]
     stacked = frames[0]
     for f in frames[1:]:
@@ -128,7 +129,7 @@ def landing_zone_load(spark: SparkSession, landing_root: str, preview: int = 5)
         if preview:
             _preview(df, table, preview)
         tables[table] = df
-    return _counts_of(tables)
+    return count_tables(tables)
 
 
 def landing_to_parquet(spark: SparkSession, layout: ZoneLayout) -> DataFrame:
@@ -169,7 +170,7 @@ def register_landing_tables(spark: SparkSession, layout: ZoneLayout, database: s
             properties={"classification": "json", "zone": "landing"},
         )
         tables[table] = catalog.read_table(spark, database, table)
-    return _counts_of(tables)
+    return count_tables(tables)
 
 
 # P2: trusted zone -------------------------------------------------------------
@@ -204,7 +205,7 @@ def trusted_zone_build(
     write_parquet(device_trusted, layout.trusted("step_trainer"))
     report("step_trainer_trusted: %d rows", _rows(obs))
     paths = {k: v for k, v in layout.table_paths().items() if k != "machine_learning_curated"}
-    return _counts_of({name: spark.read.parquet(path) for name, path in paths.items()})
+    return count_tables({name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 # P3: curated zone -------------------------------------------------------------
@@ -255,7 +256,7 @@ def training_summaries(spark: SparkSession, layout: ZoneLayout) -> dict[str, Dat
 
 def stored_table_counts(spark: SparkSession, layout: ZoneLayout) -> DataFrame:
     """(table_name, row_count) of the five produced tables, read from storage."""
-    return _counts_of({name: spark.read.parquet(path) for name, path in layout.table_paths().items()})
+    return count_tables({name: spark.read.parquet(path) for name, path in layout.table_paths().items()})
 
 
 def full_refresh(spark: SparkSession, layout: ZoneLayout, summaries_out: dict | None = None) -> DataFrame:
