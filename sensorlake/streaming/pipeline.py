@@ -34,7 +34,7 @@ loses nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,6 +104,11 @@ def step_trainer_trusted_stream(
     return _append(gated, sink_dir, checkpoint_dir, "step_trainer_trusted_stream")
 
 
+def _event_time(instant: str) -> Column:
+    """Timestamp of an instant in milliseconds; null for instants that no timestamp can hold, which then pair with nothing."""
+    return F.when(F.col(instant).between(-9_000_000_000_000_000, 9_000_000_000_000_000), F.timestamp_millis(instant))
+
+
 def training_stream(
     spark: SparkSession,
     phone_dir: str,
@@ -122,20 +127,18 @@ def training_stream(
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    phone = read_arrivals(spark, phone_dir, schemas.ACCELEROMETER, files_per_batch).withColumn(
-        "__event", F.timestamp_millis("timeStamp")
-    )
-    device = read_arrivals(spark, device_dir, schemas.STEP_TRAINER, files_per_batch).withColumn(
-        "__event", F.timestamp_millis("sensorReadingTime")
-    )
+    phone = read_arrivals(spark, phone_dir, schemas.ACCELEROMETER, files_per_batch)
+    device = read_arrivals(spark, device_dir, schemas.STEP_TRAINER, files_per_batch)
+    phone_key, device_key = "timeStamp", "sensorReadingTime"
     if lateness:
-        phone = phone.withWatermark("__event", lateness)
-        device = device.withWatermark("__event", lateness)
+        phone = phone.withColumn("__event", _event_time(phone_key)).withWatermark("__event", lateness)
+        device = device.withColumn("__event", _event_time(device_key)).withWatermark("__event", lateness)
+        phone_key = device_key = "__event"
     phone = consent.accelerometer_trusted(phone, consent.customer_trusted(customers))
     device = consent.step_trainer_trusted(device, curated_serials(curated))
     p = phone.alias("p")
     d = device.alias("d")
-    pairs = d.join(p, F.col("d.__event") == F.col("p.__event"), "inner").select(
+    pairs = d.join(p, F.col(f"d.{device_key}") == F.col(f"p.{phone_key}"), "inner").select(
         *[F.col(f"{'p' if c in schemas.ACCELEROMETER_COLUMNS else 'd'}.{c}").alias(c) for c in schemas.TRAINING_COLUMNS]
     )
     return _append(align.as_training(pairs), sink_dir, checkpoint_dir, "training_stream")
