@@ -12,6 +12,7 @@ from sensorlake import schemas
 from sensorlake.plans.pipeline import ConsentPipeline
 from sensorlake.streaming import pipeline as S
 
+import pytest
 from conftest import assert_same_bag
 
 CUSTOMERS = [
@@ -146,3 +147,13 @@ def test_training_stream_restarted_from_its_checkpoint(spark, scratch):
         q.processAllAvailable()
     q.stop()
     assert_same_bag(spark.read.parquet(sink).collect(), p.machine_learning_curated.collect())
+
+
+@pytest.mark.parametrize("lateness", [None, "1 day"])
+def test_an_instant_beyond_all_calendars_does_not_stop_the_training_stream(spark, scratch, lateness):
+    p = _batch_pipeline(spark)
+    phone_src, device_src, sink, ckpt = (os.path.join(scratch, d) for d in ("phone", "device", "sink", "ckpt"))
+    _land(spark, [("a", 2000, 0.0, 1.0, 0.0), ("a", 1 << 62, 0.0, 0.0, 0.0)], schemas.ACCELEROMETER, phone_src)
+    _land(spark, [(2000, "S1", 10), (1 << 62, "S1", 10)], schemas.STEP_TRAINER, device_src)
+    S.drain(S.training_stream(spark, phone_src, device_src, p.customer_landing, p.customer_curated, sink, ckpt, lateness))
+    assert {r.timeStamp for r in spark.read.parquet(sink).collect()} == ({2000} if lateness else {2000, 1 << 62})
