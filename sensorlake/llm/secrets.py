@@ -97,14 +97,15 @@ def _may_hold_secret(column: pa.Array) -> np.ndarray:
     """False for rows that can hold no span: no run of 20 candidate bytes and no ':' or '='."""
     may = np.zeros(len(column), dtype=bool)
     for block in blocks(column):
+        candidate = _CANDIDATE_BYTES[block.data]
+        edge = np.ones(len(candidate) + 1, dtype=bool)  # a run begins or ends here
+        np.not_equal(candidate[1:], candidate[:-1], out=edge[1:-1])
+        edge[block.starts] = True  # texts stand end to end, but no run goes on from one into the next
+        at = np.flatnonzero(edge)
+        runs = at[:-1][(np.diff(at) >= 20) & candidate[at[:-1]]]
         assigned = np.flatnonzero((block.data == 58) | (block.data == 61))
-        stops = np.concatenate(([-1], np.flatnonzero(~_CANDIDATE_BYTES[block.data]), [len(block.data)]))
-        runs = stops[1:][np.diff(stops) > 20] - 1
-        for at in (assigned, runs):
-            may[block.first + np.searchsorted(block.starts, at[at >= 0], side="right") - 1] = True
-        # a run may cross from one document into the next; the earlier one is then looked at as well
-        first = stops[:-1][np.diff(stops) > 20] + 1
-        may[block.first + np.minimum(np.searchsorted(block.starts, first, side="right") - 1, block.n - 1)] = True
+        for found in (assigned, runs):
+            may[block.first + np.searchsorted(block.starts, found, side="right") - 1] = True
     return may
 
 
