@@ -29,9 +29,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of similar ones, and those without an id."""
-    copies = similar_groups(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    """One row of every group of similar documents: one with the smallest id, or without an id if none has any.
+
+    Rows are numbered in the order of their ids and judged by number, so that repeated and null ids do no harm.
+    """
+    path = work_folder(spark, "numbered")
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    ordered.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = similar_groups(numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_number"))
+    return numbered.join(copies, "row_number", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
