@@ -9,16 +9,16 @@ it with the smallest hash.  Equal strings have equal anchors, and neighbouring
 strings mostly share one, so a run of strings travels as one row of hashes:
 
 1. Each task files its runs, settles those that repeat within the task, and
-   sends the others on by anchor.  Runs of equal content are settled there: all
-   but the first are repeats.
+   sends the others on by anchor.  Runs of equal content, by a 128-bit BLAKE2
+   digest of their bytes, are settled there: all but the first are repeats.
 2. Runs that share an anchor but not their whole content, as at the edges of a
    copied passage, are compared by text.  The suffixes that begin at the anchors
    are merge-sorted; prefix polynomial hashes and a binary search give the common
    extension of two suffixes in a few steps, and the bytes themselves confirm
    it.  Strings are equal where suffixes agree to the right of the anchor and
-   hashes agree to the left of it.
+   bytes agree to the left of it.
 3. An anchor with more than ``GROUP_ROWS`` such runs is not gathered in a task;
-   its strings are counted one by one by hash instead.
+   its strings are counted one by one by digest instead.
 
 Rows with one id count as one document: where they differ, positions decide.
 Null texts are empty, and rows without an id come before all others.
@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.textscan import BASE, BYTE_VALUES, INVERSE, blocks, mix, powers, prefix_sums, range_hash, texts
+from sensorlake.llm.textscan import BYTE_VALUES, INVERSE, blocks, mix, powers, prefix_sums, range_hash, texts
 from sensorlake.session import work_folder
 from sensorlake.sources.tables import read_named
 
@@ -45,14 +45,20 @@ GROUP_ROWS = 50_000
 SORT_ROWS = 4_000
 
 _WORD = (1 << 64) - 1
-RUN = "anchor long, content long, doc long, at int, n int, offset int"
-FIELDS = [("anchor", pa.int64()), ("content", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("n", pa.int32()), ("offset", pa.int32())]
+RUN = "anchor long, content long, doc long, at int, n int, offset int, content2 long"
+FIELDS = [("anchor", pa.int64()), ("content", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("n", pa.int32()), ("offset", pa.int32()), ("content2", pa.int64())]
+
+
+def digests(data: bytes, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The 128-bit digest of each range of bytes, as rows of two numbers."""
+    found = b"".join([hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(begin.tolist(), end.tolist())])
+    return np.frombuffer(found, np.int64).reshape(-1, 2)
 
 
 def _runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor and content hash, document number, first string, number of strings and the anchor's distance from it."""
+    """Anchor hash, half of the content's digest, document number, first string, number of strings, the anchor's distance from it and the digest's other half."""
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, np.int64) for _ in range(6))
+        return tuple(np.zeros(0, np.int64) for _ in range(7))
     sums = prefix_sums(BYTE_VALUES[data])
     place = np.arange(len(data) - ANCHOR + 1)
     piece = mix(range_hash(sums, place, place + ANCHOR))
@@ -70,8 +76,8 @@ def _runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(inside & np.concatenate(([True], ~same)))
     last = np.flatnonzero(inside & np.concatenate((~same, [True])))
     offset = at[first] - first
-    content = mix(range_hash(sums, first, last + LENGTH) + (offset * 128 + last - first).astype(np.uint64))
-    return piece[at[first]].view(np.int64), content.view(np.int64), doc[first], first - starts[doc[first]], last - first + 1, offset
+    content = digests(data.tobytes(), first, last + LENGTH)
+    return piece[at[first]].view(np.int64), content[:, 0], doc[first], first - starts[doc[first]], last - first + 1, offset, content[:, 1]
 
 
 def filed_runs(docs: DataFrame) -> DataFrame:
@@ -82,32 +88,32 @@ def filed_runs(docs: DataFrame) -> DataFrame:
             ids = batch.column(0).to_numpy()
             parts = []
             for block in blocks(batch.column(1)):
-                anchor, content, doc, at, n, offset = _runs(block.data, block.starts)
-                parts.append((anchor, content, ids[block.first + doc], at, n, offset))
+                anchor, content, doc, at, n, offset, content2 = _runs(block.data, block.starts)
+                parts.append((anchor, content, ids[block.first + doc], at, n, offset, content2))
             if not parts:
                 continue
-            anchor, content, doc, at, n, offset = (np.concatenate(p) for p in zip(*parts))
-            order = np.lexsort((at, doc, content))
+            anchor, content, doc, at, n, offset, content2 = (np.concatenate(p) for p in zip(*parts))
+            order = np.lexsort((at, doc, content2, content))
             again = np.zeros(len(order), dtype=bool)
-            again[order[1:]] = content[order[1:]] == content[order[:-1]]
+            again[order[1:]] = (content[order[1:]] == content[order[:-1]]) & (content2[order[1:]] == content2[order[:-1]])
             # neighbouring repeats become one row
             repeated = np.flatnonzero(again)
             repeated = repeated[np.lexsort((at[repeated], doc[repeated]))]
             begin, end = at[repeated], at[repeated] + n[repeated]
             cut = np.flatnonzero(np.concatenate(([True], (doc[repeated][1:] != doc[repeated][:-1]) | (begin[1:] != end[:-1])))) if len(repeated) else repeated
             close = np.append(cut[1:], len(repeated)) - 1 if len(repeated) else repeated
-            settled = anchor[repeated][cut], content[repeated][cut], doc[repeated][cut], begin[cut], end[close] - begin[cut], np.zeros(len(cut), np.int64)
-            columns = [np.concatenate((c[~again], s)) for c, s in zip((anchor, content, doc, at, n, offset), settled)]
+            settled = anchor[repeated][cut], content[repeated][cut], doc[repeated][cut], begin[cut], end[close] - begin[cut], np.zeros(len(cut), np.int64), content2[repeated][cut]
+            columns = [np.concatenate((c[~again], s)) for c, s in zip((anchor, content, doc, at, n, offset, content2), settled)]
             known = np.arange(len(columns[0])) >= (~again).sum()
             arrays = [pa.array(c.astype(t.to_pandas_dtype())) for c, (_, t) in zip(columns[:5], FIELDS)]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(columns[5].astype(np.int32), mask=known)], names=[f for f, _ in FIELDS])
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array(columns[5].astype(np.int32), mask=known), pa.array(columns[6])], names=[f for f, _ in FIELDS])
 
     return docs.mapInArrow(file, RUN)
 
 
 def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of runs sorted by anchor, content and place: repeats, with a null ``offset``, and firsts that share their anchor."""
-    last_anchor = last_content = None
+    last_anchor = last_content = last_content2 = None
     waiting = None  # the first run of the last anchor, while no other content has come up
     for batch in batches:
         known = np.asarray(batch.column(5).is_null())
@@ -116,12 +122,12 @@ def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch = batch.filter(pa.array(~known))
         if not batch.num_rows:
             continue
-        anchor, content = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        anchor, content, content2 = (batch.column(i).to_numpy() for i in (0, 1, 6))
         new_anchor, new_content = np.ones(len(anchor), dtype=bool), np.ones(len(anchor), dtype=bool)
         new_anchor[1:] = anchor[1:] != anchor[:-1]
-        new_content[1:] = new_anchor[1:] | (content[1:] != content[:-1])
+        new_content[1:] = new_anchor[1:] | (content[1:] != content[:-1]) | (content2[1:] != content2[:-1])
         if anchor[0] == last_anchor:
-            new_anchor[0], new_content[0] = False, content[0] != last_content
+            new_anchor[0], new_content[0] = False, (content[0], content2[0]) != (last_content, last_content2)
         firsts = np.flatnonzero(new_content)
         shared = np.zeros(len(anchor), dtype=bool)
         shared[firsts] = ~new_anchor[firsts]
@@ -132,9 +138,9 @@ def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting = None
         if len(firsts) and new_anchor[firsts[-1]]:
             waiting = batch.slice(int(firsts[-1]), 1)
-        last_anchor, last_content = anchor[-1], content[-1]
+        last_anchor, last_content, last_content2 = anchor[-1], content[-1], content2[-1]
         repeats = batch.filter(pa.array(~new_content))
-        yield pa.RecordBatch.from_arrays([*repeats.columns[:5], pa.nulls(repeats.num_rows, pa.int32())], names=repeats.schema.names)
+        yield pa.RecordBatch.from_arrays([*repeats.columns[:5], pa.nulls(repeats.num_rows, pa.int32()), repeats.column(6)], names=repeats.schema.names)
         yield batch.filter(pa.array(shared))
 
 
@@ -187,7 +193,6 @@ def repeated_strings(rows: list[tuple[int, int, int, int, int, bytes]]) -> Itera
             groups.append([])
         groups[-1].append((int(anchors[k]), int(begins[k + 1])))
     order, shared = map(np.array, suffix_order(data, groups))
-    sums = prefix_sums(BYTE_VALUES[np.frombuffer(data, np.uint8)])
     found: list[tuple[np.ndarray, np.ndarray]] = []
     for left in range(LENGTH - ANCHOR + 1):  # bytes of a string before its anchor
         alike = np.empty(len(rows), dtype=np.uint64)
@@ -195,9 +200,13 @@ def repeated_strings(rows: list[tuple[int, int, int, int, int, bytes]]) -> Itera
         rows_in = np.flatnonzero((left <= offset) & (left > offset - n))
         if len(rows_in) < 2:
             continue
-        key = mix(range_hash(sums, anchors[rows_in] - left, anchors[rows_in])) + alike[rows_in] * np.uint64(BASE)
-        _, first = np.unique(key, return_index=True)
-        again = np.delete(rows_in, first)
+        seen: set[tuple[int, bytes]] = set()
+        repeated = np.zeros(len(rows_in), dtype=bool)
+        for k, (a, right) in enumerate(zip(anchors[rows_in].tolist(), alike[rows_in].tolist())):
+            key = right, data[a - left : a]
+            repeated[k] = key in seen
+            seen.add(key)
+        again = rows_in[repeated]
         found.append((again, offset[again] - left))
     if found:
         which, at = (np.concatenate(x) for x in zip(*found))
@@ -227,19 +236,19 @@ def compare_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string of the runs by its hash."""
+    """Every string of the runs by its digest."""
     for batch in batches:
         for _, doc, at, n, _, text in zip(*(c.to_pylist() for c in batch.columns)):
-            sums, place = prefix_sums(BYTE_VALUES[np.frombuffer(text, np.uint8)]), np.arange(n)
-            hashes = mix(range_hash(sums, place, place + LENGTH)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(n, doc)), pa.array((at + place).astype(np.int32))], names=["string", "doc", "at"])
+            place = np.arange(n)
+            string, string2 = digests(text, place, place + LENGTH).T
+            yield pa.RecordBatch.from_arrays([pa.array(string), pa.array(string2), pa.array(np.full(n, doc)), pa.array((at + place).astype(np.int32))], names=["string", "string2", "doc", "at"])
 
 
 def repeats(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """doc, at, n: ``n`` strings in a row, the first at byte ``at``, that also start earlier. ``docs`` has doc and text."""
     spark = docs.sparkSession
     stored = work_folder(spark, "repeats")
-    filed_runs(docs).repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "at").mapInArrow(settle, RUN).write.parquet(stored)
+    filed_runs(docs).repartition("anchor").sortWithinPartitions("anchor", "content", "content2", "doc", "at").mapInArrow(settle, RUN).write.parquet(stored)
     runs = spark.read.parquet(stored)
     shared = runs.where("offset is not null").select("anchor", "doc", "at", "n", "offset")
     text = F.substring(F.col("text").cast("binary"), F.col("at") + 1, F.col("n") + LENGTH - 1).alias("piece")
@@ -250,9 +259,9 @@ def repeats(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
         usual = compared
     else:
         usual = compared.join(large, "anchor", "left_anti")
-        strings = compared.join(large, "anchor", "left_semi").select(*compared.columns).mapInArrow(single_strings, "string long, doc long, at int")
-        first = strings.groupBy("string").agg(F.min(F.struct("doc", "at")).alias("first"))
-        later = strings.join(first, "string").where(F.struct("doc", "at") != F.col("first"))
+        strings = compared.join(large, "anchor", "left_semi").select(*compared.columns).mapInArrow(single_strings, "string long, string2 long, doc long, at int")
+        first = strings.groupBy("string", "string2").agg(F.min(F.struct("doc", "at")).alias("first"))
+        later = strings.join(first, ["string", "string2"]).where(F.struct("doc", "at") != F.col("first"))
         found = found.unionByName(later.select("doc", "at", F.lit(1).alias("n")))
     sorted_runs = usual.select(*compared.columns).repartition("anchor").sortWithinPartitions("anchor", "doc", "at")
     return found.unionByName(sorted_runs.mapInArrow(compare_texts, "doc long, at int, n int"))

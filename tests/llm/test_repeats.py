@@ -41,3 +41,14 @@ def test_odd_tables(documents):
     assert repeats.without_repeats(documents([])).count() == 0
     twice = repeats.without_repeats(documents([(None, "q" * 120), (1, "z" * 50), (1, "z" * 50)]), with_text=True).collect()
     assert sorted((r.doc_id or -1, r.n_removed, len(r.kept)) for r in twice) == [(-1, 119, 1), (1, 0, 50), (1, 0, 50)]
+
+
+@pytest.mark.parametrize("group_rows", [repeats.GROUP_ROWS, 1])
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_texts_with_colliding_hashes_stay(documents, group_rows, partitions):
+    """The texts are made up so that their polynomial hashes agree and both have their anchor in the common end."""
+    turns = "0110100110010110"
+    first, second = ("".join(pair[int(t) ^ turn] for pair in ("5n", "2M", "aH", "Ve") for t in turns) + "zesnjhmspmmocrlefpqziivkewulxgakysed" for turn in (0, 1))
+    rows = [(1, first), (2, second), (3, first)]
+    got = repeats.without_repeats(documents(rows, partitions), group_rows=group_rows).collect()
+    assert sorted(map(tuple, got)) == plain(rows)
