@@ -41,7 +41,7 @@ MOST, LEAST = 2000, 10
 #: A phrase gives way to a longer one that has this percentage of its occurrences.
 SHARE = 50
 #: Bits in a field of hashes, and text bytes counted at a time.
-BITS, BLOCK = 1 << 26, 1 << 23
+BITS, BLOCK = 1 << 26, 1 << 22
 #: Parts of a language that are ranked on their own before its first phrases are.
 SHARES = 100
 
@@ -133,13 +133,24 @@ def _scan(docs: DataFrame, count: Callable[[Phrases], Iterator[pa.RecordBatch]],
 
 
 def _field(keys: DataFrame) -> np.ndarray:
-    """Bits that are set for every ``key``: at most BITS / 64 rows reach the driver."""
-    slot = F.col("key").bitwiseAND(BITS - 1)
-    bits = keys.select(F.shiftright(slot, 6).alias("at"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit"))
-    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
-    field = np.zeros(BITS >> 6, np.int64)
-    field[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return field.view(np.uint64)
+    """Bits that are set for every ``key``.  Tasks set them, each in parts of its own, so the driver gets BITS / 8 bytes at most."""
+    bits, part = BITS, min(BITS, 1 << 18)
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            at = np.unique(batch.column(0).to_numpy().view(np.uint64) & np.uint64(bits - 1)).astype(np.int64)
+            cut = np.flatnonzero(np.append(True, at[1:] // part != at[:-1] // part)[: len(at)])
+            for one in np.split(at, cut[1:]) if len(at) else ():
+                parts.setdefault(int(one[0]) // part, np.zeros(part, bool))[one % part] = True
+        packed = [np.packbits(p, bitorder="little").tobytes() for p in parts.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int64()), pa.array(packed, pa.binary())], names=["part", "bits"])
+
+    dealt = keys.select("key").repartition(F.expr(f"(key & {bits - 1}) div {part}"))
+    field = np.zeros((bits // part, part // 8), np.uint8)
+    for row in dealt.mapInArrow(set_bits, "part long, bits binary").collect():
+        field[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return field.ravel().view(np.uint64)
 
 
 def _in_field(field: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -42,7 +42,7 @@ def plain_collocations(rows, most, least):
     return sorted(out)
 
 
-@pytest.mark.parametrize(("most", "bits", "block"), [(2000, 1 << 26, 1 << 23), (4, 1 << 12, 200), (11, 64, 1 << 23)])
+@pytest.mark.parametrize(("most", "bits", "block"), [(2000, 1 << 26, 1 << 22), (4, 1 << 12, 200), (11, 64, 1 << 22)])
 def test_equals_plain_counts(spark, monkeypatch, most, bits, block):
     monkeypatch.setattr(phrases, "MOST", most)
     monkeypatch.setattr(phrases, "LEAST", 4)
