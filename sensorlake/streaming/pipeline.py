@@ -52,7 +52,17 @@ def read_arrivals(spark: SparkSession, source_dir: str, schema, files_per_batch:
     return reader.parquet(source_dir)
 
 
-def _append(df: DataFrame, sink_dir: str, checkpoint_dir: str, name: str) -> StreamingQuery:
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep the state of new checkpoints in RocksDB, unless the session already names a state store.
+
+    The provider is fixed when a checkpoint is created.
+    """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
+def append(df: DataFrame, sink_dir: str, checkpoint_dir: str, name: str) -> StreamingQuery:
+    """Start appending ``df`` to a Parquet table, each batch exactly once."""
     return (
         df.writeStream.queryName(name)
         .format("parquet")
@@ -73,7 +83,7 @@ def customer_trusted_stream(
 ) -> StreamingQuery:
     """Append arriving customer records that carry research consent to the trusted sink."""
     arrivals = read_arrivals(spark, source_dir, schemas.CUSTOMER, files_per_batch)
-    return _append(consent.customer_trusted(arrivals), sink_dir, checkpoint_dir, "customer_trusted_stream")
+    return append(consent.customer_trusted(arrivals), sink_dir, checkpoint_dir, "customer_trusted_stream")
 
 
 def accelerometer_trusted_stream(
@@ -87,7 +97,7 @@ def accelerometer_trusted_stream(
     """Gate arriving phone readings against the consenting records of ``customers`` (a batch table)."""
     arrivals = read_arrivals(spark, source_dir, schemas.ACCELEROMETER, files_per_batch)
     gated = consent.accelerometer_trusted(arrivals, consent.customer_trusted(customers))
-    return _append(gated, sink_dir, checkpoint_dir, "accelerometer_trusted_stream")
+    return append(gated, sink_dir, checkpoint_dir, "accelerometer_trusted_stream")
 
 
 def step_trainer_trusted_stream(
@@ -101,10 +111,10 @@ def step_trainer_trusted_stream(
     """Gate arriving device readings against the serials of curated records (a batch table)."""
     arrivals = read_arrivals(spark, source_dir, schemas.STEP_TRAINER, files_per_batch)
     gated = consent.step_trainer_trusted(arrivals, curated_serials(curated))
-    return _append(gated, sink_dir, checkpoint_dir, "step_trainer_trusted_stream")
+    return append(gated, sink_dir, checkpoint_dir, "step_trainer_trusted_stream")
 
 
-def _event_time(instant: str) -> Column:
+def event_time(instant: str) -> Column:
     """Timestamp of an instant in milliseconds; null for instants that no timestamp can hold, which then pair with nothing."""
     return F.when(F.col(instant).between(-9_000_000_000_000_000, 9_000_000_000_000_000), F.timestamp_millis(instant))
 
@@ -122,17 +132,14 @@ def training_stream(
 ) -> StreamingQuery:
     """Pair gated phone and device readings with equal instants as both feeds arrive.
 
-    The state store provider is fixed when a checkpoint is created; this
-    selects RocksDB for new checkpoints unless the session already names one.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    use_rocksdb(spark)
     phone = read_arrivals(spark, phone_dir, schemas.ACCELEROMETER, files_per_batch)
     device = read_arrivals(spark, device_dir, schemas.STEP_TRAINER, files_per_batch)
     phone_key, device_key = "timeStamp", "sensorReadingTime"
     if lateness:
-        phone = phone.withColumn("__event", _event_time(phone_key)).withWatermark("__event", lateness)
-        device = device.withColumn("__event", _event_time(device_key)).withWatermark("__event", lateness)
+        phone = phone.withColumn("__event", event_time(phone_key)).withWatermark("__event", lateness)
+        device = device.withColumn("__event", event_time(device_key)).withWatermark("__event", lateness)
         phone_key = device_key = "__event"
     phone = consent.accelerometer_trusted(phone, consent.customer_trusted(customers))
     device = consent.step_trainer_trusted(device, curated_serials(curated))
@@ -141,7 +148,7 @@ def training_stream(
     pairs = d.join(p, F.col(f"d.{device_key}") == F.col(f"p.{phone_key}"), "inner").select(
         *[F.col(f"{'p' if c in schemas.ACCELEROMETER_COLUMNS else 'd'}.{c}").alias(c) for c in schemas.TRAINING_COLUMNS]
     )
-    return _append(align.as_training(pairs), sink_dir, checkpoint_dir, "training_stream")
+    return append(align.as_training(pairs), sink_dir, checkpoint_dir, "training_stream")
 
 
 def readings_per_user_stream(
