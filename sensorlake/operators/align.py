@@ -79,10 +79,12 @@ def _bucketed(rows: DataFrame, time_col: str, hot: DataFrame, copied_when: bool)
     """Attach a salt bucket: 0 at ordinary instants; at hot ones every bucket if this side is copied, else one for each row.
 
     Of c identical rows, bucket number i from their hash on gets every k-th one, k being the instant's buckets.
+    Doubles are compared as text meanwhile, which tells -0.0 from 0.0.
     """
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
     at_hot = rows[time_col] == hot["__t"]
     ordinary = rows.join(hot, at_hot, "left_anti").withColumn("__bucket", F.lit(0))
-    counted = rows.join(hot, at_hot).groupBy(*[rows[c] for c in rows.columns], "__buckets", "__copy_device").agg(F.count(F.lit(1)).alias("__copies"))
+    counted = rows.join(hot, at_hot).withColumns({c: rows[c].cast("string") for c in doubles}).groupBy(*rows.columns, "__buckets", "__copy_device").agg(F.count(F.lit(1)).alias("__copies"))
     copied = F.col("__copy_device") == F.lit(copied_when)
     reached = F.when(copied, F.col("__buckets")).otherwise(F.least("__buckets", "__copies")).cast("int")
     dealt = counted.withColumn("__i", F.explode(F.sequence(F.lit(0), reached - 1)))
@@ -90,7 +92,7 @@ def _bucketed(rows: DataFrame, time_col: str, hot: DataFrame, copied_when: bool)
     first = F.when(copied, F.lit(0)).otherwise(F.pmod(F.xxhash64(*rows.columns), F.col("__buckets")))
     bucket = F.pmod(first + F.col("__i"), F.col("__buckets")).cast("int").alias("__bucket")
     repeated = dealt.select(*rows.columns, bucket, F.explode(F.sequence(F.lit(1).cast("long"), share)).alias("__copy")).drop("__copy")
-    return ordinary.unionByName(repeated)
+    return ordinary.unionByName(repeated.withColumns({c: F.col(c).cast("double") for c in doubles}))
 
 
 def balanced_training_pairs(device: DataFrame, phone: DataFrame, max_pairs_per_task: int = DEFAULT_MAX_PAIRS_PER_TASK) -> DataFrame:

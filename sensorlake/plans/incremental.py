@@ -32,7 +32,7 @@ from sensorlake.operators import align, consent
 from sensorlake.plans.zones import ZoneLayout
 from sensorlake.session import tune
 from sensorlake.sinks.files import write_parquet
-from sensorlake.sources.json_files import feed_folder, read_json_declared
+from sensorlake.sources.json_files import feed_folder, read_feed
 
 LEDGER = T.StructType([T.StructField("path", T.StringType()), T.StructField("ingest_date", T.StringType())])
 USERS = T.StructType([T.StructField("user", T.StringType())])
@@ -87,10 +87,10 @@ def unloaded_files(zones: LoadedZones, feed: str, until: str | None = None) -> D
     return files.join(zones.parts("files"), "path", "left_anti")
 
 
-def _parse(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+def _parse(zones: LoadedZones, feed: str, paths: list[str]) -> DataFrame:
     if not paths:
-        return spark.createDataFrame([], schema)
-    return read_json_declared(spark, [re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths], schema)
+        return zones.spark.createDataFrame([], schemas.FEEDS[feed][1])
+    return read_feed(zones.spark, zones.layout.landing, feed, [re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths])
 
 
 def load_new_files(spark: SparkSession, layout: ZoneLayout, until: str | None = None) -> int | None:
@@ -116,8 +116,8 @@ def load_new_files(spark: SparkSession, layout: ZoneLayout, until: str | None =
     def whole(name: str) -> DataFrame:
         return zones.parts(name).where(F.col("load") <= load).drop("load")
 
-    for feed, (_, schema) in schemas.FEEDS.items():
-        zones.write(feed, load, _parse(spark, [f["path"] for f in found[feed]], schema))
+    for feed, files in found.items():
+        zones.write(feed, load, _parse(zones, feed, [f["path"] for f in files]))
     zones.write("customer_trusted", load, consent.customer_trusted(new("customer")))
 
     phone = consent.accelerometer_trusted(new("accelerometer"), whole("customer_trusted"))

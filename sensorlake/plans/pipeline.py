@@ -1,8 +1,9 @@
 """The consent pipeline as one lazy composition.
 
 ``ConsentPipeline`` holds the three landing tables and exposes every derived
-table as a property.  Nothing runs until an action or a write; Catalyst sees
-the whole chain, prunes columns into the scans and reuses identical
+table as a property.  Nothing runs until an action or a write, but for the two
+training tables of unlimited size, which first look for hot instants.  Catalyst
+sees the whole chain, prunes columns into the scans and reuses identical
 exchanges when several derived tables appear in one plan.
 
     customer_trusted         = customers with a research-consent instant
@@ -84,8 +85,8 @@ class ConsentPipeline:
             consent.owner_pairs(self.customer_curated),
         )
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The eight landing, trusted and curated tables by name."""
+    def feeds(self) -> dict[str, DataFrame]:
+        """The landing, trusted and curated tables by name, without the training table."""
         return {
             "customer_landing": self.customer_landing,
             "accelerometer_landing": self.accelerometer_landing,
@@ -94,18 +95,18 @@ class ConsentPipeline:
             "accelerometer_trusted": self.accelerometer_trusted,
             "customer_curated": self.customer_curated,
             "step_trainer_trusted": self.step_trainer_trusted,
-            "machine_learning_curated": self.machine_learning_curated,
         }
 
-    def variants(self) -> dict[str, DataFrame]:
-        """Default consent joins next to their stricter variants."""
+    def tables(self) -> dict[str, DataFrame]:
+        """All eight tables by name."""
+        return self.feeds() | {"machine_learning_curated": self.machine_learning_curated}
+
+    def feed_variants(self) -> dict[str, DataFrame]:
+        """Default consent joins of the feeds next to their stricter variants."""
         return {
             "accelerometer_trusted": self.accelerometer_trusted,
             "accelerometer_trusted_semi": self.accelerometer_trusted_semi,
             "accelerometer_trusted_since_consent": self.accelerometer_trusted_since_consent,
             "step_trainer_trusted": self.step_trainer_trusted,
             "step_trainer_trusted_semi": self.step_trainer_trusted_semi,
-            "curated_zone_build": self.machine_learning_curated,
-            "training_semi": self.training_semi,
-            "training_owner_matched": self.training_owner_matched,
         }

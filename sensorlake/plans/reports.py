@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import analytics, audits, consent, history, pair_summaries, quality, sessions, sketches, step_model
+from sensorlake.operators import align, analytics, audits, consent, history, pair_summaries, quality, sessions, sketches, step_model
 from sensorlake.plans.pipeline import ConsentPipeline
 from sensorlake.session import tune, work_folder
 from sensorlake.sources.tables import read_landing
@@ -112,7 +112,8 @@ def top_users_by_readings(spark: SparkSession, data_dir: str, k: int = 20) -> Da
 
 def table_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """A handful of training rows for inspection."""
-    return analytics.table_preview(pipeline(spark, data_dir).machine_learning_curated, n)
+    p = pipeline(spark, data_dir)
+    return analytics.table_preview(align.training_pairs(p.step_trainer_trusted, p.accelerometer_trusted), n)
 
 
 def training_rows_per_serial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +132,8 @@ def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _zone_counts(p: ConsentPipeline) -> DataFrame:
     """(table_name, row_count) of the eight tables; the training table counted from per-instant counts."""
-    tables = {k: v for k, v in p.tables().items() if k != "machine_learning_curated"}
     training = pair_summaries.pair_count(p.step_trainer_trusted, p.accelerometer_trusted)
-    return quality.table_row_counts(tables).unionByName(
+    return quality.table_row_counts(p.feeds()).unionByName(
         training.select(F.lit("machine_learning_curated").alias("table_name"), "row_count")
     )
 
@@ -245,11 +245,6 @@ def consent_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     no pair is built.
     """
     p = pipeline(spark, data_dir)
-    feeds = {
-        name: df
-        for name, df in p.variants().items()
-        if name not in ("curated_zone_build", "training_semi", "training_owner_matched")
-    }
     pairings = {
         "curated_zone_build": pair_summaries.pair_count(p.step_trainer_trusted, p.accelerometer_trusted),
         "training_semi": pair_summaries.pair_count(p.step_trainer_trusted_semi, p.accelerometer_trusted_semi),
@@ -257,7 +252,7 @@ def consent_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             p.step_trainer_trusted_semi, p.accelerometer_landing, consent.owner_pairs(p.customer_curated)
         ),
     }
-    counts = quality.table_row_counts(feeds)
+    counts = quality.table_row_counts(p.feed_variants())
     for name, df in pairings.items():
         counts = counts.unionByName(df.select(F.lit(name).alias("table_name"), "row_count"))
     return counts.select(F.col("table_name").alias("variant"), "row_count")

@@ -8,6 +8,8 @@ source directly, so reading is split across files and tasks:
   the value of the exactly spelled key when it fits the type, otherwise null;
   undeclared keys are dropped; a malformed line becomes one all-null row; a
   blank line yields nothing; only the first object on a line counts;
+* sensor feeds more strictly: a string such as "NaN" is no number, and an object
+  or array is no text (customer records keep these as JSON text);
 * with inferred columns and types, for exploration;
 * with or without descending into nested folders.
 
@@ -20,11 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.schemas import FEEDS, JSON_OPTIONS
+from sensorlake.sources.json_lines import first_object
 
 
 def feed_folder(landing_root: str, feed: str) -> str:
@@ -49,10 +52,35 @@ def read_json_inferred(spark: SparkSession, paths: str | Sequence[str], recursiv
     return reader.json(list(paths) if not isinstance(paths, str) else paths)
 
 
-def read_feed(spark: SparkSession, landing_root: str, feed: str) -> DataFrame:
-    """One landing feed (customer, accelerometer or step_trainer) against its declared schema."""
+def _of_declared_type(field: T.StructField) -> Column:
+    """A column of the parsed ``row``, null where the JSON value in ``value`` is of another type that the parser lets pass.
+
+    Only NaN, infinities and texts that look like an object, array or number can be such values, so few lines are parsed again.
+    """
+    found = F.col(f"row.{field.name}")
+    json_type = F.schema_of_variant(F.element_at(first_object(F.col("value")), F.lit(field.name)))
+    if isinstance(field.dataType, T.DoubleType):
+        return F.when(F.isnan(found) | (F.abs(found) == float("inf")), F.when(json_type != "STRING", found)).otherwise(found)
+    if isinstance(field.dataType, T.StringType):
+        number = found.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$")  # numbers keep the digits with which they were written
+        written = F.regexp_extract("value", rf'"{field.name}"\s*:\s*([-+.0-9eE]+)', 1)
+        right = F.when(json_type == "STRING", found).when(number, written)
+        return F.when(found.startswith("{") | found.startswith("[") | number, right).otherwise(found)
+    return found
+
+
+def read_sensor_files(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
+    """JSON lines of a sensor feed, nested folders included, with values of exactly the declared types."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(paths if isinstance(paths, str) else list(paths))
+    parsed = lines.where(F.col("value").rlike(r"\S")).select("value", F.from_json("value", schema, JSON_OPTIONS).alias("row"))
+    return parsed.select(*[_of_declared_type(f).alias(f.name) for f in schema.fields])
+
+
+def read_feed(spark: SparkSession, landing_root: str, feed: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """One landing feed (customer, accelerometer or step_trainer) against its declared schema, or only some of its files."""
     _, schema = FEEDS[feed]
-    return read_json_declared(spark, feed_folder(landing_root, feed), schema, recursive=True)
+    read = read_json_declared if feed == "customer" else read_sensor_files
+    return read(spark, paths or feed_folder(landing_root, feed), schema)
 
 
 def ingest_folders_glob(landing_root: str, feed: str) -> str:

@@ -49,3 +49,10 @@ def test_identical_readings_use_all_buckets(spark):
     buckets = [r["count"] for r in align._bucketed(phone, "timeStamp", hot, False).groupBy("__bucket").count().collect()]
     assert len(buckets) == 21 and sum(buckets) == 700 and max(buckets) - min(buckets) <= 1
     assert align.balanced_training_pairs(device, phone, 10_000).count() == 300 * 700
+
+
+def test_signed_zeros_survive_hot_instants(spark):
+    device = spark.createDataFrame([(1, "S", i) for i in range(5)], schemas.STEP_TRAINER)
+    phone = spark.createDataFrame([("u", 1, x, float("nan"), 0.1) for x in (-0.0, 0.0, -0.0)], schemas.ACCELEROMETER)
+    pairs = align.balanced_training_pairs(device, phone, 2).select(F.col("x").cast("string"), F.col("y").cast("string"), "z").collect()
+    assert sorted(map(tuple, pairs)) == [("-0.0", "NaN", 0.1)] * 10 + [("0.0", "NaN", 0.1)] * 5

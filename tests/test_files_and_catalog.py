@@ -243,3 +243,33 @@ def test_inferred_report_takes_any_key(spark, scratch):
         spark.createDataFrame([('{"it\'s":1,"a`b":"x"}',), ('{"it\'s":null}',)], "value string").write.text(f"{scratch}/landing/{feed}")
     rows = {(r.feed, r.column_name): (r.data_type, r.total_rows, r.non_null_rows) for r in inferred_schema_report(spark, f"{scratch}/landing").collect()}
     assert rows == {(f, c): (t, 2, 1) for f in FEEDS for c, t in (("it's", "bigint"), ("a`b", "string"))}
+
+
+def test_sensor_feeds_take_values_of_the_declared_type_only(spark, scratch):
+    """The lines are made up for the test."""
+    lines = {
+        "accelerometer": [
+            '{"user": {"a": 1}, "timeStamp": 1, "x": "NaN", "y": NaN, "z": "Infinity"}',
+            '{"user": "{\\"a\\": 1}", "timeStamp": "2", "x": "1.5", "y": -0.0, "z": 1e3}',
+            '{"user": ["u"], "z": 2} {"user": "second"}',
+            '{"user": 12.50, "x": true, "y": {"NaN": 1}}',
+            "[1]",
+            " ",
+        ],
+        "step_trainer": ['{"serialNumber": [], "sensorReadingTime": 5}', '{"serialNumber": "[x]"}'],
+        "customer": ['{"email": {"a":1}}'],
+    }
+    for feed, rows in lines.items():
+        os.makedirs(f"{scratch}/{feed}/ingest_date=2025-01-01")
+        with open(f"{scratch}/{feed}/ingest_date=2025-01-01/part.json", "w", encoding="utf-8") as f:
+            f.write("\n".join(rows))
+    phone = [tuple(map(str, r)) for r in read_feed(spark, scratch, "accelerometer").collect()]
+    assert phone == [
+        ("None", "1", "None", "nan", "None"),
+        ('{"a": 1}', "None", "None", "-0.0", "1000.0"),
+        ("None", "None", "None", "None", "2.0"),
+        ("12.50", "None", "None", "None", "None"),
+        ("None",) * 5,
+    ]
+    assert [r.serialNumber for r in read_feed(spark, scratch, "step_trainer").collect()] == [None, "[x]"]
+    assert [r.email for r in read_feed(spark, scratch, "customer").collect()] == ['{"a":1}']

@@ -80,3 +80,16 @@ def test_hot_instants_are_looked_up_without_moving_the_feeds(spark, sf001):
     plan = plan_of(align.balanced_training_pairs(p.step_trainer_trusted, p.accelerometer_trusted))
     lookups = re.findall(r"(\w+Join) LeftAnti", plan)
     assert lookups and set(lookups) == {"BroadcastHashJoin"}, lookups  # by their measured size, without a hint
+
+
+@pytest.mark.parametrize("job", [R.table_row_counts, R.non_empty_check, R.consent_variant_counts, R.table_preview], ids=lambda f: f.__name__)
+def test_building_a_report_runs_nothing(spark, sf001, job):
+    group = f"building {job.__name__}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        R.read_landing(spark, sf001)
+        schemas = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))  # the tables' footers are read in jobs
+        job(spark, sf001)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 2 * schemas
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
