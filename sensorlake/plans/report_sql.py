@@ -380,3 +380,29 @@ WITH before AS ({CONSENT_CHAIN}{STORED_COUNTS}), withdrawn AS (
 SELECT table_name, b.row_count AS rows_before, a.row_count AS rows_after, b.row_count - a.row_count AS rows_removed
 FROM before b JOIN after a USING (table_name)
 """
+
+# All columns but main_frequency.
+MOVEMENT_FEATURES_SQL = CONSENT_CHAIN + """
+, phone AS (
+    SELECT "user", timeStamp AS t, x * x + y * y + z * z AS strength FROM accelerometer_trusted_semi
+    WHERE timeStamp IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL AND NOT isnan(x) AND NOT isnan(y) AND NOT isnan(z)
+), placed AS (SELECT "user", t, strength, unnest([t // 5000 * 5000, t // 5000 * 5000 - 5000]) AS window_start FROM phone
+), instants AS (SELECT "user", window_start, t, count(*) AS n, sum(strength) AS total, max(strength) AS most FROM placed GROUP BY ALL
+), marked AS (
+    SELECT *, most > lag(most) OVER w AND most > lead(most) OVER w AS peak FROM instants WINDOW w AS (PARTITION BY "user", window_start ORDER BY t)
+), moved AS (
+    SELECT "user", window_start, sum(n)::BIGINT AS readings, sum(total) / sum(n) AS energy, count(*) FILTER (peak) AS peaks FROM marked GROUP BY ALL
+), distances AS (
+    SELECT o.email AS "user", unnest([sensorReadingTime // 5000 * 5000, sensorReadingTime // 5000 * 5000 - 5000]) AS window_start, distanceFromObject AS d
+    FROM step_trainer_trusted_semi JOIN owner_pairs o USING (serialNumber) WHERE sensorReadingTime IS NOT NULL AND distanceFromObject >= 0
+), ranges AS (SELECT "user", window_start, min(d) AS min_distance, max(d) AS max_distance FROM distances GROUP BY ALL)
+SELECT "user", window_start, readings, energy, peaks, min_distance, max_distance FROM moved LEFT JOIN ranges USING ("user", window_start)
+"""
+
+# Exact counts; the report estimates them.
+ACTIVE_USERS_SQL = """
+WITH used AS (SELECT DISTINCT "user" AS u, date '1970-01-01' + (timeStamp // 86400000)::INT AS day FROM accelerometer_landing WHERE "user" IS NOT NULL AND timeStamp IS NOT NULL
+), days AS (SELECT DISTINCT day, unnest([1, 7, 28]) AS range_days FROM used)
+SELECT d.day, d.range_days, count(DISTINCT u)::DOUBLE AS active_users
+FROM days d JOIN used ON used.day BETWEEN d.day - (d.range_days - 1)::INT AND d.day GROUP BY ALL
+"""

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import align, analytics, audits, consent, history, pair_summaries, quality, sessions, sketches, step_model
+from sensorlake.operators import align, analytics, audits, clocks, consent, history, movement, pair_summaries, quality, sessions, sketches, step_model, summaries
 from sensorlake.plans.pipeline import ConsentPipeline
 from sensorlake.session import tune, work_folder
+from sensorlake.sinks.files import write_parquet
 from sensorlake.sources.tables import read_landing
 
 
@@ -315,6 +316,38 @@ def faulty_clock_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.faulty_clock_readings(p.accelerometer_landing, p.step_trainer_landing, consent.owner_pairs(p.customer_curated))
 
 
+def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, how far its clock is off and the training pairs that the correction regains."""
+    p = pipeline(spark, data_dir)
+    return clocks.device_clock_offsets(p.step_trainer_trusted_semi, p.accelerometer_trusted_semi, consent.owner_pairs(p.customer_curated))
+
+
+def movement_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each consenting user's movement in overlapping ten-second windows, with the distances that their devices measured."""
+    p = pipeline(spark, data_dir)
+    return movement.movement_features(p.accelerometer_trusted_semi, p.step_trainer_trusted_semi, consent.owner_pairs(p.customer_curated))
+
+
+# Daily summaries ------------------------------------------------------------------
+
+
+def _kept(found: DataFrame, name: str) -> DataFrame:
+    """Summaries stored in the work folder and read back, so that readings are read once."""
+    path = work_folder(found.sparkSession, name)
+    write_parquet(found, path)
+    return found.sparkSession.read.parquet(path)
+
+
+def active_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated users per day, week and four weeks, each up to a day with readings."""
+    return summaries.active_users(_kept(summaries.daily_users(pipeline(spark, data_dir).accelerometer_landing), "daily_users"))
+
+
+def monthly_movement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme acceleration of each consenting user per month and axis."""
+    return summaries.monthly_movement(_kept(summaries.daily_movement(pipeline(spark, data_dir).accelerometer_trusted_semi), "daily_movement"))
+
+
 # Approximate counts and the step model ----------------------------------------
 
 
@@ -330,6 +363,11 @@ def approx_top_users(spark: SparkSession, data_dir: str, support: float = 0.01,
     return hitters.select(F.col("key").alias("user"), F.col("estimated_count").alias("estimated_readings"))
 
 
+def step_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well steps are detected for people whose readings took no part in training, by single readings and by windows."""
+    return step_model.evaluate_on_unseen_people(training_owner_matched(spark, data_dir), movement_features(spark, data_dir))
+
+
 def step_detector_training(
     spark: SparkSession, data_dir: str, near_cm: int = 100, model_path: str | None = None
 ) -> DataFrame:
