@@ -69,11 +69,16 @@ def _of_declared_type(field: T.StructField) -> Column:
     return found
 
 
+def typed_values(lines: DataFrame, schema: T.StructType, *keep: str) -> DataFrame:
+    """JSON lines in ``value`` as columns of exactly the declared types, next to columns to ``keep``; blank lines yield nothing."""
+    parsed = lines.where(F.col("value").rlike(r"\S")).select(*keep, "value", F.from_json("value", schema, JSON_OPTIONS).alias("row"))
+    return parsed.select(*keep, *[_of_declared_type(f).alias(f.name) for f in schema.fields])
+
+
 def read_sensor_files(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """JSON lines of a sensor feed, nested folders included, with values of exactly the declared types."""
     lines = spark.read.option("recursiveFileLookup", "true").text(paths if isinstance(paths, str) else list(paths))
-    parsed = lines.where(F.col("value").rlike(r"\S")).select("value", F.from_json("value", schema, JSON_OPTIONS).alias("row"))
-    return parsed.select(*[_of_declared_type(f).alias(f.name) for f in schema.fields])
+    return typed_values(lines, schema)
 
 
 def read_feed(spark: SparkSession, landing_root: str, feed: str, paths: Sequence[str] | None = None) -> DataFrame:
