@@ -406,3 +406,60 @@ WITH used AS (SELECT DISTINCT "user" AS u, date '1970-01-01' + (timeStamp // 864
 SELECT d.day, d.range_days, count(DISTINCT u)::DOUBLE AS active_users
 FROM days d JOIN used ON used.day BETWEEN d.day - (d.range_days - 1)::INT AND d.day GROUP BY ALL
 """
+
+BALANCE_PROGRESS_SQL = CONSENT_CHAIN + """
+, phone AS (
+    SELECT "user", timeStamp AS t, x, y, z FROM accelerometer_trusted_semi
+    WHERE timeStamp != 0 AND timeStamp NOT BETWEEN 1000000000 AND 9999999999
+      AND x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL AND NOT isnan(x) AND NOT isnan(y) AND NOT isnan(z)
+), marked AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY "user" ORDER BY t) > 300000 THEN 1 ELSE 0 END AS starts FROM phone
+), placed AS (SELECT *, sum(starts) OVER (PARTITION BY "user" ORDER BY t) AS session FROM marked
+), sways AS (
+    SELECT "user", min(t) AS start, sqrt(var_pop(x) + var_pop(y) + var_pop(z)) AS sway FROM placed GROUP BY "user", session HAVING max(t) > min(t)
+), numbered AS (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY start) AS number FROM sways)
+SELECT "user", count(*) AS sessions, count(DISTINCT start // 86400000) AS exercise_days, arg_min(sway, number) AS first_sway,
+       arg_max(sway, number) AS latest_sway, CASE WHEN count(*) > 1 THEN regr_slope(sway, number) END AS sway_trend
+FROM numbered GROUP BY "user"
+"""
+
+CUSTOMER_MASTER_SQL = """
+WITH records AS (
+    SELECT DISTINCT *, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain FROM customer_landing
+    WHERE trim(email, ' ') != ''
+), latest AS (SELECT plain, max(coalesce(registrationDate, -1e18)) AS registered FROM records GROUP BY plain
+), consented AS (
+    SELECT plain, bool_and(shareWithResearchAsOfDate IS NOT NULL) AS consented FROM records JOIN latest USING (plain)
+    WHERE coalesce(registrationDate, -1e18) = registered GROUP BY plain
+), regained AS (
+    SELECT translate(trim("user", ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain, count(*) AS n FROM accelerometer_landing
+    WHERE "user" IS NOT NULL AND "user" NOT IN (SELECT email FROM records) GROUP BY ALL
+), named AS (
+    SELECT plain, column_name, value, row_number() OVER (PARTITION BY plain, column_name ORDER BY lastUpdateDate DESC NULLS LAST, value DESC) AS place
+    FROM (SELECT plain, lastUpdateDate, unnest(['customerName', 'phone', 'birthDay']) AS column_name, unnest([customerName, phone, birthDay]) AS value FROM records)
+    WHERE value != ''
+)
+SELECT r.plain AS email, count(*) AS records,
+       (SELECT value FROM named n WHERE n.plain = r.plain AND column_name = 'customerName' AND place = 1) AS customerName,
+       (SELECT value FROM named n WHERE n.plain = r.plain AND column_name = 'phone' AND place = 1) AS phone,
+       (SELECT value FROM named n WHERE n.plain = r.plain AND column_name = 'birthDay' AND place = 1) AS birthDay,
+       coalesce(list_sort(list(DISTINCT serialNumber) FILTER (serialNumber IS NOT NULL)), []) AS serialNumbers,
+       any_value(consented) AS consented, coalesce(any_value(g.n), 0) AS regained_readings
+FROM records r JOIN consented c ON c.plain = r.plain LEFT JOIN regained g ON g.plain = r.plain GROUP BY r.plain
+"""
+
+PERSONAL_DATA_EXPORT_SQL = """
+WITH holders AS (SELECT DISTINCT email, serialNumber FROM customer_landing WHERE email IS NOT NULL AND serialNumber IS NOT NULL
+), shared AS (SELECT serialNumber FROM holders GROUP BY serialNumber HAVING count(*) > 1
+), found AS (
+    SELECT 'customer_landing' AS source_table, * FROM customer_landing WHERE email IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'accelerometer_landing' AS source_table, "user" AS email, timeStamp, x, y, z FROM accelerometer_landing WHERE "user" IN (SELECT email FROM holders UNION SELECT email FROM customer_landing)
+    UNION ALL BY NAME
+    SELECT 'step_trainer_landing' AS source_table, h.email, s.* FROM step_trainer_landing s JOIN holders h ON h.serialNumber = s.serialNumber
+    WHERE s.serialNumber NOT IN (SELECT serialNumber FROM shared)
+       OR EXISTS (SELECT 1 FROM accelerometer_landing a WHERE a."user" = h.email AND a.timeStamp = s.sensorReadingTime)
+)
+SELECT email, source_table, customerName, phone, birthDay, serialNumber, registrationDate, lastUpdateDate, shareWithResearchAsOfDate,
+       shareWithPublicAsOfDate, timeStamp, x, y, z, sensorReadingTime, distanceFromObject
+FROM found
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import align, analytics, audits, clocks, consent, history, movement, pair_summaries, quality, sessions, sketches, step_model, summaries
+from sensorlake.operators import align, analytics, audits, clocks, consent, customers, history, movement, pair_summaries, quality, sessions, sketches, step_model, summaries
 from sensorlake.plans.pipeline import ConsentPipeline
 from sensorlake.session import tune, work_folder
 from sensorlake.sinks.files import write_parquet
@@ -328,6 +328,33 @@ def movement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.movement_features(p.accelerometer_trusted_semi, p.step_trainer_trusted_semi, consent.owner_pairs(p.customer_curated))
 
 
+def balance_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each consenting user stands more steadily from one exercise session to the next."""
+    return sessions.balance_progress(pipeline(spark, data_dir).accelerometer_trusted_semi)
+
+
+# Customers -------------------------------------------------------------------------
+
+
+def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per customer over all spellings of their email, and the phone readings that this regains."""
+    p = pipeline(spark, data_dir)
+    return customers.customer_master(p.customer_landing, p.accelerometer_landing)
+
+
+def personal_data_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stores all data held about each customer, in order of email.
+
+    One customer's data lies side by side, so reading it with a filter on ``email`` skips all other files.
+    """
+    p = pipeline(spark, data_dir)
+    path = path or work_folder(spark, "personal-data")
+    found = customers.personal_data(p.customer_landing, p.accelerometer_landing, p.step_trainer_landing)
+    # instants split the data of very active customers
+    write_parquet(found.repartitionByRange("email", "source_table", "timeStamp", "sensorReadingTime").sortWithinPartitions("email"), path)
+    return spark.read.parquet(path)
+
+
 # Daily summaries ------------------------------------------------------------------
 
 

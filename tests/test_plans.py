@@ -93,3 +93,15 @@ def test_building_a_report_runs_nothing(spark, sf001, job):
         assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 2 * schemas
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_bucketed_feeds_pair_without_an_exchange(spark, sf001):
+    from sensorlake.plans.buckets import training_from_buckets
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(training_from_buckets(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
