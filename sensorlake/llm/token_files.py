@@ -4,7 +4,9 @@ Ids are replaced by their frequency rank over the whole corpus, so the most
 common ones become small numbers.  A number takes one to four bytes; its length
 less one is a two-bit code, and the codes of four numbers share one control
 byte.  Control bytes and data bytes stand apart, so a block is decoded with
-table lookups over whole arrays instead of a branch per number.
+table lookups over whole arrays instead of a branch per number.  Every document begins
+with a control byte of its own; up to three zeros fill its last one.  So texts are
+packed before they are put in order, and blocks are made by joining them.
 
 A folder of token files is a Parquet table whose rows are blocks of whole
 documents, which keeps writes atomic and readable on any file system that Spark
@@ -34,6 +36,7 @@ BLOCK_IDS = 1 << 18
 
 #: For every control byte the lengths of its four numbers.
 LENGTHS = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
+DATA_BYTES = LENGTHS.sum(axis=1)
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -55,6 +58,19 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
+def pack_each(values: np.ndarray, lengths: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control bytes and data bytes of each of several sequences that stand in ``values`` one after the other."""
+    whole = -(-lengths // 4) * 4
+    first = np.cumsum(whole) - whole
+    filled = np.zeros(int(whole.sum()), dtype="<u4")
+    filled[np.arange(len(values)) + np.repeat(first - (np.cumsum(lengths) - lengths), lengths)] = values
+    control, data = pack(filled)
+    ends = np.concatenate(([0], np.cumsum(whole // 4)))
+    sizes = np.concatenate(([0], np.cumsum(DATA_BYTES[np.frombuffer(control, np.uint8)])))
+    made = [(ends, control), (sizes[ends], data)]
+    return tuple(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(at.astype(np.int64).tobytes()), pa.py_buffer(raw)]).cast(pa.binary()) for at, raw in made)
+
+
 class LibraryEncoder:
     """The tokenizers library behind a cache of words.
 
@@ -133,7 +149,7 @@ def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:
-    """Store the token ids of ``docs`` under ``path`` in ascending doc_id order (null first; ties by their ids).
+    """Store the token ids of ``docs`` under ``path`` in ascending doc_id order (null first; ties by their codes).
 
     ``<path>/blocks`` holds the blocks, ``<path>/ranks`` the ids by frequency rank.
     """
@@ -146,30 +162,36 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     rank_of = np.zeros(int(ranked.max(initial=0)) + 1, dtype="<u4")
     rank_of[ranked] = np.arange(len(ranked))
 
-    def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = byte_view(batch.column(1))
+            ids, n = np.frombuffer(data[offsets[0] : offsets[-1]].tobytes(), "<u4"), np.diff(offsets) // 4
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), *pack_each(rank_of[ids], n)], names=["doc_id", "n", "control", "data"])
+
+    def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
-        doc_ids, held, size = [], [], 0
+        held, size = [], 0
 
         def block() -> pa.RecordBatch:
-            control, data = pack(rank_of[np.concatenate(held)])
-            row = [shard], [before], [doc_ids], [[len(x) for x in held]], [control], [data]
+            doc_ids, lengths, control, data = zip(*held)
+            row = [shard], [before], [doc_ids], [lengths], [b"".join(control)], [b"".join(data)]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)], names=names)
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
-                doc_ids.append(doc_id)
-                held.append(np.frombuffer(ids.as_py(), "<u4"))
-                size += len(held[-1])
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                held.append(row)
+                size += row[1]
                 if size >= BLOCK_IDS:
                     yield block()
-                    doc_ids, held, before, size = [], [], before + size, 0
+                    held, before, size = [], before + size, 0
         if held:
             yield block()
 
     names = ["shard", "before", "doc_ids", "lengths", "control", "data"]
     types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ordered.mapInArrow(pack_blocks, "shard int, before long, doc_ids array<long>, lengths array<long>, control binary, data binary").write.parquet(f"{path}/blocks")
+    packed = encoded.mapInArrow(pack_texts, "doc_id long, n long, control binary, data binary")
+    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n", "control", "data")
+    ordered.mapInArrow(join_blocks, "shard int, before long, doc_ids array<long>, lengths array<long>, control binary, data binary").write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str, measure: Callable[[np.ndarray], object] | None = None, column: str = "ids array<long>") -> DataFrame:
@@ -186,10 +208,11 @@ def read_token_files(spark: SparkSession, path: str, measure: Callable[[np.ndarr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, before, doc_ids, lengths, control, data in zip(*(c.to_pylist() for c in batch.columns)):
-                ends = np.cumsum(lengths)
-                ids = ranked[unpack(control, data, int(ends[-1]))]
-                first = ends - lengths
-                made = pa.array([measure(ids[a:b]) for a, b in zip(first, ends)])
+                lengths = np.array(lengths)
+                whole = -(-lengths // 4) * 4
+                ids = ranked[unpack(control, data, int(whole.sum()))]
+                made = pa.array([measure(ids[a : a + n]) for a, n in zip(np.cumsum(whole) - whole, lengths)])
+                first = np.cumsum(lengths) - lengths
                 yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(first + starts[shard] + before), pa.array(lengths, pa.int64()), made], names=names)
 
     names = ["doc_id", "start", "n_tokens", column.split(" ")[0]]

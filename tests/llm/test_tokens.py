@@ -60,6 +60,14 @@ def test_packed_numbers_round_trip():
         assert len(control) == -(-n // 4) and (token_files.unpack(control, data, n) == values).all()
 
 
+def test_sequences_are_packed_each_on_its_own():
+    sequences = [np.array(x, "<u4") for x in ([], [5], [1, 2, 3, 4], [1 << 20, 0, 300, 7, 9], [])]
+    packed = token_files.pack_each(np.concatenate(sequences), np.array([len(s) for s in sequences]))
+    for control, data, values in zip(*packed, sequences, strict=True):
+        found = token_files.unpack(control.as_py(), data.as_py(), 4 * len(control.as_py()))
+        assert len(found) - len(values) in range(4) and (found[: len(values)] == values).all() and not found[len(values) :].any()
+
+
 def test_token_files_keep_order_and_ids(spark, documents, library, scratch):
     rows = [(int(i) * 7 % 1009, t) for i, t in enumerate(odd_texts(300))]
     token_files.write_token_files(documents(rows, 5), FILE, f"{scratch}/t")
