@@ -10,6 +10,8 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.operators import clocks, step_model
@@ -56,6 +58,9 @@ def test_windows_tell_steps_of_unseen_people_better_than_single_readings(spark):
     owners = spark.createDataFrame([(f"p{i}", f"s{i}") for i in range(60)], "email string, serialNumber string")
     from sensorlake.operators.align import owner_matched_pairs
 
+    counted = Observation("readings")  # sessions that have observed rows can't be sent to tasks
+    phone.observe(counted, F.count(F.lit(1)).alias("n")).collect()
+    assert counted.get["n"] == 36_000
     metrics = step_model.evaluate_on_unseen_people(owner_matched_pairs(device, phone, owners), movement_features(phone, device, owners))
     unseen = {r.model: r.accuracy for r in metrics.where("split = 'holdout'").collect()}
     assert unseen["movement windows"] > 0.85 and unseen["movement windows"] > unseen["single readings"] + 0.1
