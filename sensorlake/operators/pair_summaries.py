@@ -143,7 +143,7 @@ def cross_user_pairs(device: DataFrame, phone: DataFrame, curated: DataFrame, re
         .agg(F.count(F.lit(1)).alias("m"))
     )
     owners = owner_pairs(curated).select(F.col("email").alias("user"), "serialNumber")
-    owned = ph.join(owners, on="user", how="inner").join(dev, on=["timeStamp", "serialNumber"], how="inner")
+    owned = join_spread(ph, owners, "user").join(dev, on=["timeStamp", "serialNumber"], how="inner")
     owner_rows = owned.agg(F.coalesce(_sum(F.col("n") * F.col("m")), F.lit(0)).cast("bigint").alias("owner_rows"))
     return side_by_side(total, owner_rows).withColumn("cross_user_rows", F.col("training_rows") - F.col("owner_rows"))
 
@@ -198,5 +198,5 @@ def owner_matched_count(device: DataFrame, phone: DataFrame, owners: DataFrame)
         .agg(F.count(F.lit(1)).alias("m"))
     )
     pairs = owners.select(F.col("email").alias("user"), "serialNumber")
-    owned = ph.join(pairs, on="user", how="inner").join(dev, on=["timeStamp", "serialNumber"], how="inner")
+    owned = join_spread(ph, pairs, "user").join(dev, on=["timeStamp", "serialNumber"], how="inner")
     return owned.agg(F.coalesce(_sum(F.col("n") * F.col("m")), F.lit(0)).cast("bigint").alias("row_count"))
