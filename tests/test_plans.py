@@ -7,6 +7,7 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorlake.plans import reports as R
 
@@ -105,3 +106,42 @@ def test_bucketed_feeds_pair_without_an_exchange(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        R.accelerometer_trusted,
+        R.accelerometer_trusted_semi,
+        R.step_trainer_trusted,
+        R.training_owner_matched,
+        R.exercise_sessions,
+        R.near_miss_pairs,
+        R.movement_features,
+        R.balance_progress_report,
+        R.critical_field_check,
+        R.promotion_counts,
+        R.consent_variant_counts,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_no_feed_is_joined_by_user_or_serial_alone(spark, sf001, job):
+    keys = re.findall(r"Left keys \[\d+\]: \[([^\]]*)\]", plan_of(job(spark, sf001)))
+    assert keys and not [k for k in keys if re.fullmatch(r"(user|serialNumber)#\d+", k)], keys
+
+
+def test_readings_of_one_user_are_dealt_to_several_tasks(spark):
+    from sensorlake.operators import consent
+
+    readings = spark.range(1000).selectExpr("'a' AS user", "id AS timeStamp")
+    records = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "email string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for gate, times in ((consent.accelerometer_trusted, 2), (consent.accelerometer_trusted_semi, 1)):
+            tasks = gate(readings, records).groupBy(F.spark_partition_id()).count().collect()
+            assert sum(r["count"] for r in tasks) == 1000 * times and len(tasks) > 2
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
