@@ -157,3 +157,18 @@ def test_an_instant_beyond_all_calendars_does_not_stop_the_training_stream(spark
     _land(spark, [(2000, "S1", 10), (1 << 62, "S1", 10)], schemas.STEP_TRAINER, device_src)
     S.drain(S.training_stream(spark, phone_src, device_src, p.customer_landing, p.customer_curated, sink, ckpt, lateness))
     assert {r.timeStamp for r in spark.read.parquet(sink).collect()} == ({2000} if lateness else {2000, 1 << 62})
+
+
+def test_state_checkpoints_hold_changes_only(spark):
+    keys = ["spark.sql.streaming.stateStore.providerClass", *S.ROCKSDB_SETTINGS]
+    before = {key: spark.conf.get(key, None) for key in keys}
+    try:
+        for key in keys:
+            spark.conf.unset(key)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.compression", "lz4")
+        S.use_rocksdb(spark)
+        assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled") == "true"
+        assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.compression") == "lz4"  # the session's own choice
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
