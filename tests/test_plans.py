@@ -145,3 +145,21 @@ def test_readings_of_one_user_are_dealt_to_several_tasks(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def final_plan(df) -> str:
+    """The plan as adaptive execution left it after a run."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("job", [R.accelerometer_trusted, R.accelerometer_trusted_semi], ids=lambda j: j.__name__)
+def test_gates_sort_no_readings(spark, sf001, job):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = final_plan(job(spark, sf001))
+    finally:
+        spark.conf.set(key, before)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
