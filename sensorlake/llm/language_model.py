@@ -37,6 +37,8 @@ from sensorlake.sources.tables import read_named
 
 ORDERS = (1, 2, 3, 4, 6)
 TABLE_BITS = 23
+#: Slots that are handled at once.
+PIECE = 1 << 18
 #: Stands before and after a text; it never occurs in UTF-8.
 EDGE = 0xFF
 PRIOR = 0.3
@@ -48,6 +50,8 @@ LONG_SEEN = np.array([1, 6, 60], dtype=np.float32)
 #: A worker keeps the scores of up to two to this power runs.
 KEPT_BITS = 22
 FREQUENT_WORDS = 1 << 17
+#: Bytes scored at once; each needs about a hundred bytes of memory meanwhile.
+SCORED_BYTES = 1 << 19
 #: Distinct keys that a task holds before it merges them, and passes them on if most are new.
 HELD_KEYS = 1_500_000
 
@@ -147,10 +151,13 @@ class RunScores:
     """
 
     def __init__(self, model: BitModel):
-        zero, one = model.counts.astype(np.float32).T
-        self.odds = np.log((one + PRIOR) / (zero + PRIOR)).astype(np.float16)
-        seen = zero + one
-        self.seen = (np.searchsorted(LONGEST_SEEN, seen, side="right") * 4 + np.searchsorted(LONG_SEEN, seen, side="right")).astype(np.uint8)
+        self.odds = np.empty(len(model.counts), dtype=np.float16)
+        self.seen = np.empty(len(model.counts), dtype=np.uint8)
+        for at in range(0, len(model.counts), PIECE):  # in pieces, as the caller's memory holds several tables already
+            zero, one = model.counts[at : at + PIECE].astype(np.float32).T
+            self.odds[at : at + PIECE] = np.log((one + PRIOR) / (zero + PRIOR))
+            seen = zero + one
+            self.seen[at : at + PIECE] = np.searchsorted(LONGEST_SEEN, seen, side="right") * 4 + np.searchsorted(LONG_SEEN, seen, side="right")
         self.weights = model.weights.T.astype(np.float32)
         self.refined = model.refined.astype(np.float32)
         self.runs = self.scores = None  # made by the worker that uses them
@@ -189,6 +196,21 @@ class RunScores:
         return scores
 
 
+def fetched(table: DataFrame) -> np.ndarray:
+    """Half-precision zeros and ones by slot from a table of slot, zeros and ones, fetched one partition at a time."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot, zeros, ones = (c.to_numpy() for c in batch.columns)
+            both = np.stack([zeros, ones], axis=1).astype(np.float16)
+            yield pa.RecordBatch.from_arrays([pa.array([slot.astype(np.int32).tobytes()]), pa.array([both.tobytes()])], names=["slots", "counts"])
+
+    counts = np.zeros((1 << TABLE_BITS, 2), dtype=np.float16)
+    for row in table.mapInArrow(pack, "slots binary, counts binary").toLocalIterator():
+        counts[np.frombuffer(row.slots, np.int32)] = np.frombuffer(row.counts, np.float16).reshape(-1, 2)
+    return counts
+
+
 def fit_bit_model(runs: DataFrame) -> BitModel:
     """Learns from the counts of seven-byte runs (key, n)."""
     spark = runs.sparkSession
@@ -204,16 +226,14 @@ def fit_bit_model(runs: DataFrame) -> BitModel:
                     np.add.at(total, slots(c, node) * 2 + side, n)
                 np.add.at(total, slots(context[-1][often], node[often]) * 2 + side[often], n[often])
         total = total.reshape(-1, 2)
-        for first in range(0, len(total), 1 << 18):
-            used = first + np.flatnonzero(total[first : first + (1 << 18)].any(axis=1))
+        for first in range(0, len(total), PIECE):
+            used = first + np.flatnonzero(total[first : first + PIECE].any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(t.astype(np.float64)) for t in total[used].T)], names=["slot", "zeros", "ones"])
 
     # the same slots come from every part, so parts are few and large
     table = runs.mapInArrow(tally, "slot int, zeros double, ones double").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
     scale = F.greatest(F.greatest("zeros", "ones") / 60_000, F.lit(1.0))  # the largest half-precision number is 65,504
-    found = table.select("slot", (F.col("zeros") / scale).cast("float").alias("zeros"), (F.col("ones") / scale).cast("float").alias("ones")).toArrow()
-    counts = np.zeros((1 << TABLE_BITS, 2), dtype=np.float16)
-    counts[found["slot"].to_numpy()] = np.stack([found["zeros"].to_numpy(), found["ones"].to_numpy()], axis=1)
+    counts = fetched(table.select("slot", (F.col("zeros") / scale).cast("float").alias("zeros"), (F.col("ones") / scale).cast("float").alias("ones")))
     shared = spark.sparkContext.broadcast(counts)
     model = BitModel(counts, np.full((GATES, len(ORDERS)), 0.3))
 
@@ -289,7 +309,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         model, keys, counts = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), SCORED_BYTES):
                 runs, doc = byte_runs(block)
                 each = model.of(runs)
                 found = words_of(block)
