@@ -155,28 +155,20 @@ def training_null_counts(device: DataFrame, phone: DataFrame, name: str = "machi
     device column's once per phone reading there; the instants themselves
     are never null in a pair.
     """
-    phone_nulls = {"user": "user", "timeStamp": None, "x": "x", "y": "y", "z": "z"}
-    device_nulls = {"sensorReadingTime": None, "serialNumber": "serialNumber", "distanceFromObject": "distanceFromObject"}
-    ph = (
-        phone.where(F.col("timeStamp").isNotNull())
-        .groupBy("timeStamp")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"pn_{c}") for c in ("user", "x", "y", "z")])
-    )
-    dev = (
-        device.where(F.col("sensorReadingTime").isNotNull())
-        .groupBy(F.col("sensorReadingTime").alias("timeStamp"))
-        .agg(
-            F.count(F.lit(1)).alias("m"),
-            *[F.count_if(F.col(c).isNull()).alias(f"dn_{c}") for c in ("serialNumber", "distanceFromObject")],
-        )
-    )
-    j = ph.join(dev, on="timeStamp", how="inner")
+    of_phone, of_device = ("user", "x", "y", "z"), ("serialNumber", "distanceFromObject")
+
+    def marked(feed: DataFrame, instant: str, count: str, own: tuple[str, ...]) -> DataFrame:
+        ones = {count: F.lit(1)} | {f"null_{c}": F.col(c).isNull().cast("int") for c in own}
+        names = ("n", "m", *(f"null_{c}" for c in of_phone + of_device))
+        return feed.where(F.col(instant).isNotNull()).select(F.col(instant).alias("timeStamp"), *[ones.get(c, F.lit(0)).alias(c) for c in names])
+
+    # counted together, as a join would hold and sort the instants of both feeds
+    stacked = marked(phone, "timeStamp", "n", of_phone).unionByName(marked(device, "sensorReadingTime", "m", of_device))
+    j = stacked.groupBy("timeStamp").agg(*[F.sum(c).alias(c) for c in stacked.columns[1:]]).where("n > 0 and m > 0")
     aggs = [F.coalesce(_sum(F.col("n") * F.col("m")), F.lit(0)).alias("__total")]
     for i, c in enumerate(TRAINING_COLUMNS):
-        if c in phone_nulls:
-            expr = F.col(f"pn_{c}") * F.col("m") if phone_nulls[c] else F.lit(0)
-        else:
-            expr = F.col(f"dn_{c}") * F.col("n") if device_nulls[c] else F.lit(0)
+        partners = "m" if c in of_phone else "n"
+        expr = F.col(f"null_{c}") * F.col(partners) if c in of_phone + of_device else F.lit(0)
         aggs.append(F.coalesce(_sum(expr), F.lit(0)).cast("bigint").alias(f"__n{i}"))
     return stack_null_counts(j.agg(*aggs), name, TRAINING_COLUMNS)
 

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.operators import pair_summaries
 from sensorlake.plans import reports as R
 
 
@@ -163,3 +164,8 @@ def test_gates_sort_no_readings(spark, sf001, job):
     finally:
         spark.conf.set(key, before)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_null_counts_of_pairs_join_nothing(spark, sf001):
+    phone, device = (spark.read.parquet(f"{sf001}/{name}_landing.parquet") for name in ("accelerometer", "step_trainer"))
+    assert "Join" not in plan_of(pair_summaries.training_null_counts(device, phone))
