@@ -172,3 +172,16 @@ def test_state_checkpoints_hold_changes_only(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_state_stores_set_no_disk_aside(spark):
+    keys = ["spark.sql.streaming.stateStore.providerClass", *S.ROCKSDB_SETTINGS]
+    before = {key: spark.conf.get(key, None) for key in keys}
+    try:
+        for key in keys:
+            spark.conf.unset(key)
+        S.use_rocksdb(spark)
+        assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate") == "false"
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
