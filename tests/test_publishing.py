@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import catalog, schemas
 from sensorlake.operators.sessions import exercise_sessions
-from sensorlake.plans import ingest, publish, reports
+from sensorlake.plans import ingest, publish, reports, zones
 
 HOUR = 3_600_000
 
@@ -84,3 +84,18 @@ def test_lateness_equals_a_plain_count(spark, sf001):
         at = lambda share: days[math.ceil(len(days) * share / 100) - 1] if days else None
         expected.append((*key, len(all_days), len(all_days) - len(days), sum(d > 0 for d in days), at(50), at(95), at(100)))
     assert_same_bag(ingest.ingest_lateness_report(spark, sf001).collect(), expected)
+
+
+def test_the_csv_copy_never_holds_who_withdrew(spark, scratch, monkeypatch):
+    # made-up customers: a still consents, b withdrew at the second registration
+    customers = [("n", "a", None, None, "S1", 1, 2, 100, None), ("n", "b", None, None, "S2", 1, 2, 100, None), ("n", "b", None, None, "S2", 5, 6, None, None)]
+    phone = [("a", 1000, 1.0, 0.0, 0.0), ("b", 1000, 2.0, 0.0, 0.0), ("b", 2000, 3.0, 0.0, 0.0)]
+    device = [(1000, "S1", 10), (2000, "S2", 20)]
+    for name, rows, schema in (("customer", customers, schemas.CUSTOMER), ("accelerometer", phone, schemas.ACCELEROMETER), ("step_trainer", device, schemas.STEP_TRAINER)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}_landing.parquet")
+    written = []
+    write_csv = zones.write_csv
+    monkeypatch.setattr(zones, "write_csv", lambda df, path: (written.append({r.user for r in df.collect()}), write_csv(df, path)))
+    counts = {r.table_name: (r.rows_before, r.rows_after) for r in publish.consent_withdrawal_purge(spark, scratch, f"{scratch}/zones").collect()}
+    assert written == [{"a"}]
+    assert counts["machine_learning_curated"] == (3, 1)
