@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ COUNTERS, MEETING, GROUP = 1 << 20, 20_000, 4_000_000
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; texts with fewer than five words have one shingle."""
-    for block in blocks(column):
+    for block in blocks(column, 1 << 20):
         words = words_of(block)
         h, n = words.hash, len(words.hash)
         joined = np.zeros(max(0, n - WORDS + 1), dtype=np.uint64)
@@ -59,6 +60,13 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield np.array([short] if count else [], dtype=np.uint64)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds the shingles of few documents at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def set_key(values: np.ndarray) -> int:
     """A 64-bit digest of an array."""
     return int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little", signed=True)
@@ -73,9 +81,8 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            sets = list(shingle_sets(batch.column(1)))
-            for at in range(0, len(sets), 500):
-                total += np.bincount((np.concatenate(sets[at : at + 500]) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            for sets in batched(shingle_sets(batch.column(1)), 500):
+                total += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         often = np.flatnonzero(total > 8 + 4 * total.mean())
         yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], names=["slot", "n"])
 
@@ -269,7 +276,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     often = spark.sparkContext.broadcast(frequent_shingles(read))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for s in shingle_sets(batch.column(1)):
                 n = len(s)
@@ -300,7 +307,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     spread = spread.select("doc", "node", F.xxhash64("component", F.least("piece", "other"), F.greatest("piece", "other")).alias("piece"))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [s if set_key(s) == key else None for s, key in zip(shingle_sets(batch.column(2)), batch.column(1).to_pylist())]
             rows = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([None if s is None else s.tobytes() for s in found], pa.binary())], names=["piece", "doc", "shingles"])
             yield rows.filter(pa.array([s is not None for s in found], pa.bool_()))  # other texts of the same id

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from sensorlake.llm import neardup
@@ -70,3 +71,10 @@ def test_odd_tables(documents):
     text = "these six words stand here twice"
     got = neardup.similar_groups(documents([(None, text), (2, text), (2, text + " or more"), (1, text)])).collect()
     assert sorted(map(tuple, got), key=str) == [(1, 2, 1), (2, 2, 1), (2, 4, 2), (None, 2, None)]
+
+
+def test_a_task_takes_few_documents_at_once():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2_500))], names=["doc_id"])
+    parts = list(neardup.in_parts([batch, batch.slice(0, 0)]))
+    assert [p.num_rows for p in parts] == [1_000, 1_000, 500]
+    assert pa.Table.from_batches(parts).column(0).to_pylist() == list(range(2_500))
