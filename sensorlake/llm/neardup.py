@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import connected_components
-from sensorlake.llm.textscan import blocks, mix, texts, words_of
+from sensorlake.llm.textscan import blocks, in_parts, mix, texts, words_of
 from sensorlake.session import work_folder
 from sensorlake.sources.tables import read_named
 
@@ -60,13 +60,6 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield np.array([short] if count else [], dtype=np.uint64)
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that a task holds the shingles of few documents at once."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
-
-
 def set_key(values: np.ndarray) -> int:
     """A 64-bit digest of an array."""
     return int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little", signed=True)

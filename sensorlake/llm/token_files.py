@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.textscan import byte_view, texts
+from sensorlake.llm.textscan import byte_view, in_parts, texts
 from sensorlake.llm.tokenizer_files import read_text, tokenizer_path
 from sensorlake.llm.wordcache import UNSAFE, CachedEncoder
 from sensorlake.session import work_folder
@@ -71,6 +71,14 @@ def pack_each(values: np.ndarray, lengths: np.ndarray) -> tuple[pa.Array, pa.Arr
     return tuple(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(at.astype(np.int64).tobytes()), pa.py_buffer(raw)]).cast(pa.binary()) for at, raw in made)
 
 
+def pack_texts(batches: Iterator[pa.RecordBatch], rank_of: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Packs the ids of each document, replaced by their ranks; few documents at once, as packing takes many times their size."""
+    for batch in in_parts(batches):
+        data, offsets = byte_view(batch.column(1))
+        ids, n = np.frombuffer(data[offsets[0] : offsets[-1]].tobytes(), "<u4"), np.diff(offsets) // 4
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), *pack_each(rank_of[ids], n)], names=["doc_id", "n", "control", "data"])
+
+
 class LibraryEncoder:
     """The tokenizers library behind a cache of words.
 
@@ -123,7 +131,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _loaded(description.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = pa.array([encoder.encode(t.as_py()) + end for t in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["doc_id", "ids"])
 
@@ -135,7 +143,7 @@ def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             data, offsets = byte_view(batch.column(0))
             found = np.bincount(np.frombuffer(data[offsets[0] : offsets[-1]].tobytes(), "<u4"))
             if len(found) > len(total):
@@ -162,12 +170,6 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     rank_of = np.zeros(int(ranked.max(initial=0)) + 1, dtype="<u4")
     rank_of[ranked] = np.arange(len(ranked))
 
-    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = byte_view(batch.column(1))
-            ids, n = np.frombuffer(data[offsets[0] : offsets[-1]].tobytes(), "<u4"), np.diff(offsets) // 4
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), *pack_each(rank_of[ids], n)], names=["doc_id", "n", "control", "data"])
-
     def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
         held, size = [], 0
@@ -189,7 +191,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
     names = ["shard", "before", "doc_ids", "lengths", "control", "data"]
     types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-    packed = encoded.mapInArrow(pack_texts, "doc_id long, n long, control binary, data binary")
+    packed = encoded.mapInArrow(lambda batches: pack_texts(batches, rank_of), "doc_id long, n long, control binary, data binary")
     ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n", "control", "data")
     ordered.mapInArrow(join_blocks, "shard int, before long, doc_ids array<long>, lengths array<long>, control binary, data binary").write.parquet(f"{path}/blocks")
 
@@ -206,7 +208,7 @@ def read_token_files(spark: SparkSession, path: str, measure: Callable[[np.ndarr
     measure = measure or (lambda ids: ids.tolist())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             for shard, before, doc_ids, lengths, control, data in zip(*(c.to_pylist() for c in batch.columns)):
                 lengths = np.array(lengths)
                 whole = -(-lengths // 4) * 4

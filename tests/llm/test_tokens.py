@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -68,6 +69,15 @@ def test_sequences_are_packed_each_on_its_own():
         assert len(found) - len(values) in range(4) and (found[: len(values)] == values).all() and not found[len(values) :].any()
 
 
+def test_few_documents_are_packed_at_once():
+    ids = pa.array([np.array([i % 7, 6], "<u4").tobytes() for i in range(2_500)], pa.binary())
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2_500)), ids], names=["doc_id", "ids"])
+    packed = list(token_files.pack_texts([batch], np.arange(7, dtype="<u4")[::-1]))
+    assert [p.num_rows for p in packed] == [1_000, 1_000, 500]
+    for i, row in enumerate(pa.Table.from_batches(packed).to_pylist()):
+        assert row["doc_id"] == i and token_files.unpack(row["control"], row["data"], 4)[:2].tolist() == [6 - i % 7, 0]
+
+
 def test_token_files_keep_order_and_ids(spark, documents, library, scratch):
     rows = [(int(i) * 7 % 1009, t) for i, t in enumerate(odd_texts(300))]
     token_files.write_token_files(documents(rows, 5), FILE, f"{scratch}/t")
