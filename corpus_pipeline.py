@@ -53,8 +53,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the documents that are left."""
-    return encode_and_decode(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Token counts and digests of the documents that are left.
+
+    Few words are remembered, as executors still hold memory from the stages before.
+    """
+    return encode_and_decode(docs, tokenizer_path("byte_bpe_50k.json"), kept_words=100_000)
 
 
 STAGES = [

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.llm.textscan import texts
 from sensorlake.llm.tokenizer_files import read_text, tokenizer_path
-from sensorlake.llm.wordcache import CachedEncoder
+from sensorlake.llm.wordcache import KEPT_WORDS, CachedEncoder
 from sensorlake.sources.tables import read_named
 
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -152,7 +152,7 @@ class MergeTransducer:
 class ByteBpe:
     """A byte-level BPE vocabulary file (JSON) with its own encoder and decoder."""
 
-    def __init__(self, description: str):
+    def __init__(self, description: str, kept_words: int = KEPT_WORDS):
         spec = json.loads(description)
         letters = byte_letters()
         plain = lambda token: bytes(letters[c] for c in token)
@@ -165,7 +165,7 @@ class ByteBpe:
         self.bytes_of = [b""] * (1 + max([*vocabulary.values(), *self.added.values()]))
         for token, i in [*vocabulary.items(), *((t.encode(), i) for t, i in self.added.items())]:
             self.bytes_of[i] = token
-        self.cache = CachedEncoder(self._encode_all, self.added)
+        self.cache = CachedEncoder(self._encode_all, self.added, kept_words)
 
     def _encode_all(self, chunks: list[str]) -> list[bytes]:
         return [b"".join(map(self._encode_piece, PIECES.findall(c))) for c in chunks]
@@ -188,19 +188,20 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def _loaded(description: str) -> ByteBpe:
-    return ByteBpe(description)
+def _loaded(description: str, kept_words: int) -> ByteBpe:
+    return ByteBpe(description, kept_words)
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_file: str, with_text: bool = False) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, with_text: bool = False, kept_words: int = KEPT_WORDS) -> DataFrame:
     """doc_id, n_tokens and the digests of the ids and of the text decoded from them.
 
     ``with_text`` adds ``ids`` (array of int) and ``decoded``.  Null texts count as empty and have no tokens.
+    A worker remembers the ids of ``kept_words`` words, which take about 200 bytes each; fewer take less memory and more time.
     """
     description = docs.sparkSession.sparkContext.broadcast(read_text(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(description.value)
+        bpe = _loaded(description.value, kept_words)
         decimal = [str(i) for i in range(len(bpe.bytes_of))]
         for batch in batches:
             rows = []

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import connected_components
-from sensorlake.llm.textscan import blocks, in_parts, mix, texts, words_of
+from sensorlake.llm.textscan import blocks, in_parts, mix, returning_memory, texts, words_of
 from sensorlake.session import work_folder
 from sensorlake.sources.tables import read_named
 
@@ -80,7 +80,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], names=["slot", "n"])
 
     out = np.zeros(COUNTERS, dtype=np.int64)
-    found = docs.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.mapInArrow(returning_memory(count), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     out[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
     return out
 
@@ -280,7 +280,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc", "n", "key", "bits", "rarest"])
 
     path = work_folder(spark, "shingles")
-    read.mapInArrow(describe, "doc long, n int, key long, bits binary, rarest array<long>").write.parquet(path)
+    read.mapInArrow(returning_memory(describe), "doc long, n int, key long, bits binary, rarest array<long>").write.parquet(path)
     described = spark.read.parquet(path)
     first = described.where("n > 0 and doc is not null").groupBy("key").agg(F.min("doc").alias("doc"))
     sets = described.join(first, ["doc", "key"], "left_semi").dropDuplicates(["doc", "key"])
@@ -306,7 +306,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             yield rows.filter(pa.array([s is not None for s in found], pa.bool_()))  # other texts of the same id
 
     with_text = read.withColumnRenamed("doc_id", "doc").join(spread, "doc").select("piece", F.col("node").alias("doc"), "text")
-    whole = with_text.mapInArrow(whole_sets, "piece long, doc long, shingles binary")
+    whole = with_text.mapInArrow(returning_memory(whole_sets), "piece long, doc long, shingles binary")
     linked = connected_components(whole.repartition("piece").sortWithinPartitions("piece", "doc").mapInArrow(exact_links, "a long, b long"))
 
     named = linked.join(first.select(F.col("key").alias("node"), "doc"), "node")

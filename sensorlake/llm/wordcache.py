@@ -2,7 +2,7 @@
 
 Byte-level tokenizers never merge across the start of a word that one space
 precedes, so a text can be cut at single spaces and each part encoded on its
-own.  Parts repeat a lot; their ids are kept, up to a bounded number.  Where two
+own.  Parts repeat a lot; their ids are kept, up to a number that the caller may lower.  Where two
 spaces or other blanks meet at a cut, the cut could fall inside a token of
 blanks, so such texts are cut at fewer places.
 """
@@ -25,8 +25,9 @@ KEPT_FIRSTS = 50_000
 class CachedEncoder:
     """``encode_all`` gives the ids of parts as little-endian unsigned 32-bit integers; ``added`` has tokens matched before all else."""
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], added: dict[str, int]):
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], added: dict[str, int], kept_words: int = KEPT_WORDS):
         self.encode_all = encode_all
+        self.kept_words = kept_words
         self.added = {token: number.to_bytes(4, "little") for token, number in added.items()}
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.words: dict[str, bytes] = {}
@@ -44,7 +45,7 @@ class CachedEncoder:
         first, *words = SAFE_CUT.split(text) if UNSAFE.search(text) else text.split(" ")
         missing = list(set(words).difference(self.words))
         if missing:
-            if len(self.words) + len(missing) > KEPT_WORDS:
+            if len(self.words) + len(missing) > self.kept_words:
                 self.words.clear()
                 missing = list(set(words))
             self.words.update(zip(missing, self.encode_all([f" {w}" for w in missing])))

@@ -8,7 +8,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from sensorlake.llm import neardup
+from sensorlake.llm import neardup, textscan
 from sensorlake.llm.components import connected_components
 
 
@@ -78,3 +78,16 @@ def test_a_task_takes_few_documents_at_once():
     parts = list(neardup.in_parts([batch, batch.slice(0, 0)]))
     assert [p.num_rows for p in parts] == [1_000, 1_000, 500]
     assert pa.Table.from_batches(parts).column(0).to_pylist() == list(range(2_500))
+
+
+def test_arrow_memory_is_given_back_after_the_last_batch(monkeypatch):
+    class Pool:
+        released = 0
+
+        def release_unused(self):
+            Pool.released += 1
+
+    monkeypatch.setattr(textscan.pa, "default_memory_pool", Pool)
+    rows = textscan.returning_memory(lambda batches: (2 * b for b in batches))(iter([1, 2]))
+    assert (next(rows), next(rows), Pool.released) == (2, 4, 0)
+    assert next(rows, None) is None and Pool.released == 1

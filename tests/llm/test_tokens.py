@@ -37,6 +37,13 @@ def test_transducer_equals_the_library(library):
         assert "".join(own.decode(ids)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_few_remembered_words_give_the_same_ids(library):
+    own = bpe.ByteBpe(read_text(FILE), kept_words=5)
+    for text in odd_texts(300):
+        assert own.encode(text or "").tolist() == library.encode(text or "", add_special_tokens=False).ids
+        assert len(own.cache.words) <= max(5, len(set((text or "").split(" "))))
+
+
 def test_decoder_replaces_broken_bytes(library):
     own = bpe.ByteBpe(read_text(FILE))
     half = library.encode("漢", add_special_tokens=False).ids[:1]
